@@ -99,24 +99,26 @@ def hot_keys(
     hot_rows: int = 2_000_000,
     max_keys: int = 10_000,
     sample_hits: int = 64,
-) -> DataFrame:
+) -> list[tuple]:
     """Keys that probably hold more than about ``hot_rows`` rows, found from a sample.
 
-    At most ``max_keys`` keys are returned (a top-k on sampled frequency), so the
-    result can be broadcast.  Which keys are called hot only decides how rows are
-    processed, never what the result is.
+    Runs one sampling job and returns at most ``max_keys`` keys (a top-k on sampled
+    frequency) to the driver, so the list is small by construction.  Which keys are called
+    hot only decides how rows are processed, never what the result is.
     """
     fraction = min(1.0, sample_hits / float(hot_rows))
-    return (
+    rows = (
         df.select(*keys)
         .sample(withReplacement=False, fraction=fraction, seed=17)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") >= F.lit(sample_hits // 2))
+        .where(F.col("_hits") >= F.lit(max(sample_hits // 2, 1)))
         .orderBy(F.col("_hits").desc())
         .limit(max_keys)
         .select(*keys)
+        .collect()
     )
+    return [tuple(r) for r in rows]
 
 
 def number_within_groups(
@@ -124,22 +126,29 @@ def number_within_groups(
     keys: Sequence[str],
     order: Sequence[Column],
     out_col: str,
+    hot: Sequence[tuple] | None = None,
     hot_rows: int = 2_000_000,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = row_number() over (partition by keys order by ``order``), skew-safe.
 
-    Ordinary groups use a window partitioned by the keys.  Groups that a sample
-    shows to be hot are numbered by a global range-partitioned rank instead, so
-    one huge group is spread over many tasks; the group's first rank comes from
-    a per-group minimum over the hot keys only.
+    Ordinary groups use a window partitioned by the keys.  Hot groups (``hot``, or found
+    by :func:`hot_keys` when not given) are numbered by a global range-partitioned rank
+    instead, so one huge group is spread over many tasks; each hot group's first rank
+    comes from a per-group minimum over the hot groups only.
     """
-    hot = F.broadcast(hot_keys(df, keys, hot_rows=hot_rows))
-    cold_rows = df.join(hot, list(keys), "left_anti")
-    hot_rows_df = df.join(hot, list(keys), "left_semi")
-
+    if hot is None:
+        hot = hot_keys(df, keys, hot_rows=hot_rows)
     w = Window.partitionBy(*keys).orderBy(*order)
-    cold = cold_rows.withColumn(out_col, F.row_number().over(w))
+    if not hot:
+        return df.withColumn(out_col, F.row_number().over(w))
+
+    spark = df.sparkSession
+    key_schema = df.select(*keys).schema
+    # At most max_keys rows: a proven bound on what is broadcast.
+    hot_df = F.broadcast(spark.createDataFrame([list(k) for k in hot], key_schema))
+    cold = df.join(hot_df, list(keys), "left_anti").withColumn(out_col, F.row_number().over(w))
+    hot_rows_df = df.join(hot_df, list(keys), "left_semi")
 
     key_cols = [F.col(k) for k in keys]
     ranked = global_rank(hot_rows_df, key_cols + list(order), "_grank", None, num_partitions)

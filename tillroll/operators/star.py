@@ -114,17 +114,20 @@ def classify_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(classified: DataFrame, hot_rows: int = 2_000_000) -> DataFrame:
-    """Add ``line_number`` 1..n inside each invoice in ``LINE_ORDER``."""
+def number_lines(classified: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+    """Add ``line_number`` 1..n inside each invoice in ``LINE_ORDER``.
+
+    ``hot`` lists invoices known to be huge; when not given, a sample finds them.
+    """
     numbered = number_within_groups(
-        classified, ["invoice_id"], [F.col(c) for c in LINE_ORDER], "line_number", hot_rows=hot_rows
+        classified, ["invoice_id"], [F.col(c) for c in LINE_ORDER], "line_number", hot=hot
     )
     return numbered.select(*FACT_COLUMNS)
 
 
-def fct_invoice_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
+def fct_invoice_lines(stg: DataFrame, lookup: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
     """Atomic line fact: classify every staged line and number the lines of each invoice."""
-    return number_lines(classify_lines(stg, lookup))
+    return number_lines(classify_lines(stg, lookup), hot)
 
 
 def _first_line_key() -> Column:
