@@ -379,3 +379,27 @@ def new_customers_monthly(lines: DataFrame, customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"),
         sum_or_zero(F.col("_net")).alias("first_month_net_revenue"),
     )
+
+
+def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct known customers per trading day, returns included.
+
+    Each task keeps a small HyperLogLog++ sketch per day and only sketches are shuffled,
+    so the cost does not grow with the number of distinct customers.  With the default
+    relative standard deviation of 1%, the 5% error budget is five standard deviations,
+    and small days come out exact.
+    """
+    known = F.when(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID), F.col("customer_id"))
+    return lines.groupBy("invoice_date").agg(
+        F.approx_count_distinct(known, rsd).cast("double").alias("approx_customers")
+    )
+
+
+def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct known customers buying each code on non-return lines (0 when none)."""
+    buyer = F.when(
+        (F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_is_return, F.col("customer_id")
+    )
+    return lines.groupBy("stock_code").agg(
+        F.approx_count_distinct(buyer, rsd).cast("double").alias("approx_customers")
+    )

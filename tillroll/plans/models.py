@@ -179,3 +179,11 @@ def check_rfm_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.check_rfm_consistency(rfm.mart_customer_rfm(classified(spark, tables_dir)))
 
 
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.approx_daily_distinct_customers(classified(spark, tables_dir))
+
+
+def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.approx_product_reach(classified(spark, tables_dir))
