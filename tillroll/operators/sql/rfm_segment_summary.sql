@@ -1,0 +1,4 @@
+with rfm as ({mart_customer_rfm})
+select rfm_segment, count(*) as customer_count, coalesce(sum(monetary), 0) as total_monetary,
+       sum(frequency) as total_frequency, min(recency) as min_recency, max(recency) as max_recency
+from rfm group by rfm_segment
