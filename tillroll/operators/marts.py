@@ -37,7 +37,8 @@ MEASURES = [
     "adjustment_quantity",
 ]
 
-_is_return = F.col("transaction_type") == F.lit(RETURN)
+def _returned() -> Column:
+    return F.col("transaction_type") == F.lit(RETURN)
 
 
 def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -51,12 +52,12 @@ def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     amount = F.col("line_amount")
     per_invoice = lines.groupBy(*key_cols, F.col("invoice_id")).agg(
-        F.sum(F.when(~_is_return, amount)).alias("_gross"),
-        F.sum(F.when(_is_return, amount)).alias("_ret"),
+        F.sum(F.when(~_returned(), amount)).alias("_gross"),
+        F.sum(F.when(_returned(), amount)).alias("_ret"),
         F.sum(amount).alias("_net"),
         F.sum(F.when(F.col("is_merchandise"), amount)).alias("_merch"),
         F.sum(F.when(~F.col("is_merchandise"), amount)).alias("_nonmerch"),
-        F.max(_is_return).alias("_has_return"),
+        F.max(_returned()).alias("_has_return"),
         F.sum(F.when(F.col("transaction_type") == F.lit(ADJUSTMENT), F.col("quantity"))).alias("_adj"),
     )
     names = [c for c in per_invoice.columns if not c.startswith("_") and c != "invoice_id"]
@@ -136,7 +137,7 @@ def mart_daily_transaction_detail(lines: DataFrame) -> DataFrame:
         "stock_code",
         "country",
         F.col("invoice_date").alias("report_date"),
-        _is_return.alias("is_cancelled"),
+        _returned().alias("is_cancelled"),
         "is_merchandise",
     ).agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -207,7 +208,7 @@ def revenue_by_product_type_month(lines: DataFrame, products: DataFrame) -> Data
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         sum_or_zero(F.col("line_amount")).alias("net_revenue"),
-        (-sum_or_zero(F.col("line_amount"), _is_return)).cast(MONEY_SUM).alias("cancelled_revenue"),
+        (-sum_or_zero(F.col("line_amount"), _returned())).cast(MONEY_SUM).alias("cancelled_revenue"),
     )
 
 
@@ -231,7 +232,7 @@ def guest_share_monthly(lines: DataFrame) -> DataFrame:
 
 def cancellation_rate_by_country(lines: DataFrame) -> DataFrame:
     """Share of invoices with a return line, per line country."""
-    per_invoice = lines.groupBy("country", "invoice_id").agg(F.max(_is_return).alias("_ret"))
+    per_invoice = lines.groupBy("country", "invoice_id").agg(F.max(_returned()).alias("_ret"))
     return per_invoice.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_invoice_count"),
         count_where(F.col("_ret")).alias("cancelled_invoice_count"),
@@ -246,12 +247,12 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
     known = lines.where(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID))
     amount = F.col("line_amount")
     per_invoice = known.groupBy("customer_id", "invoice_id").agg(
-        F.max(~_is_return).alias("_sale"),
-        F.max(_is_return).alias("_ret"),
+        F.max(~_returned()).alias("_sale"),
+        F.max(_returned()).alias("_ret"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum("quantity").alias("_qty"),
-        F.sum(F.when(~_is_return, amount)).alias("_gross"),
-        F.sum(F.when(_is_return, amount)).alias("_cancel"),
+        F.sum(F.when(~_returned(), amount)).alias("_gross"),
+        F.sum(F.when(_returned(), amount)).alias("_cancel"),
         F.sum(amount).alias("_net"),
         F.sum(F.when(F.col("is_merchandise"), amount)).alias("_merch"),
         F.min("invoice_date").alias("_first"),
@@ -275,8 +276,8 @@ def product_sales_summary(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per code: lines, sold and returned quantity, net revenue, invoices and known customers."""
     per_code = lines.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("line_count"),
-        sum_or_zero(F.col("quantity"), ~_is_return, "long").alias("sold_quantity"),
-        (-sum_or_zero(F.col("quantity"), _is_return, "long")).alias("returned_quantity"),
+        sum_or_zero(F.col("quantity"), ~_returned(), "long").alias("sold_quantity"),
+        (-sum_or_zero(F.col("quantity"), _returned(), "long")).alias("returned_quantity"),
         sum_or_zero(F.col("line_amount")).alias("net_revenue"),
     )
     invoices = lines.select("stock_code", "invoice_id").distinct().groupBy("stock_code").agg(
@@ -316,7 +317,7 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
         .agg(
             F.max(is_sale).alias("_has_sale"),
             sum_or_zero(F.col("quantity"), is_sale, "long").alias("sold_quantity"),
-            (-sum_or_zero(F.col("quantity"), _is_return, "long")).alias("returned_quantity"),
+            (-sum_or_zero(F.col("quantity"), _returned(), "long")).alias("returned_quantity"),
         )
         .where(F.col("_has_sale"))
     )
@@ -335,7 +336,7 @@ def monthly_active_customers(lines: DataFrame, customers: DataFrame) -> DataFram
     month = month_start("invoice_date").alias("invoice_month")
     months = lines.select(month).distinct()
     active = (
-        lines.where((F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_is_return)
+        lines.where((F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_returned())
         .select(month, "customer_id")
         .distinct()
     )
@@ -398,7 +399,7 @@ def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> Data
 def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct known customers buying each code on non-return lines (0 when none)."""
     buyer = F.when(
-        (F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_is_return, F.col("customer_id")
+        (F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_returned(), F.col("customer_id")
     )
     return lines.groupBy("stock_code").agg(
         F.approx_count_distinct(buyer, rsd).cast("double").alias("approx_customers")
