@@ -79,14 +79,26 @@ def ntile_from_rank(rank: Column, n: Column, k: int) -> Column:
     return F.when(rank < cut, head).otherwise(tail).cast("int")
 
 
+SINGLE_TASK_ROWS = 200_000
+
+
 def exact_ntile(
     df: DataFrame,
     order: Sequence[Column],
     k: int,
     out_col: str,
     num_partitions: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col`` = ntile(k) over ``order`` across the whole frame, computed distributed."""
+    """Add ``out_col`` = ntile(k) over ``order`` across the whole frame.
+
+    When the caller passes the frame's row count ``rows`` and it is at most
+    ``SINGLE_TASK_ROWS``, one sorted window in a single task is the cheapest plan and its
+    size is proven; otherwise (or when the count is unknown) the rank is computed
+    distributed.
+    """
+    if rows is not None and rows <= SINGLE_TASK_ROWS:
+        return df.withColumn(out_col, F.ntile(k).over(Window.orderBy(*order)).cast("int"))
     ranked = global_rank(df, order, "_ntile_rank", "_ntile_n", num_partitions)
     return ranked.withColumn(
         out_col, ntile_from_rank(F.col("_ntile_rank"), F.col("_ntile_n"), k)

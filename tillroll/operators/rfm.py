@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero
-from tillroll.operators.ranking import exact_ntile
+from tillroll.operators.ranking import SINGLE_TASK_ROWS, exact_ntile
+from tillroll.session import materialize
 from tillroll.schemas import RETURN, UNKNOWN_CUSTOMER_ID
 
 RFM_COLUMNS = [
@@ -66,11 +67,25 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def score_customers(values: DataFrame, k: int = 5) -> DataFrame:
-    """Exact k-quantile scores: recency descending, frequency and monetary ascending, ties by id."""
+    """Exact k-quantile scores: recency descending, frequency and monetary ascending, ties by id.
+
+    The one-row-per-customer values are first stored as a table in the cluster's shared
+    folder, so the scores never re-run the aggregation over the lines; their row count
+    then decides between one sorted window (a bounded population) and the distributed
+    rank.  With the distributed rank, each score's input is stored too, because range
+    partitioning samples its input before shuffling it.
+    """
     cid = F.col("customer_id")
-    scored = exact_ntile(values, [F.col("recency").desc(), cid], k, "r_score")
-    scored = exact_ntile(scored, [F.col("frequency"), cid], k, "f_score")
-    scored = exact_ntile(scored, [F.col("monetary"), cid], k, "m_score")
+    scored = materialize(values, "rfm-values")
+    n = scored.count()
+    distributed = n > SINGLE_TASK_ROWS
+    scored = exact_ntile(scored, [F.col("recency").desc(), cid], k, "r_score", rows=n)
+    if distributed:
+        scored = materialize(scored, "rfm-r")
+    scored = exact_ntile(scored, [F.col("frequency"), cid], k, "f_score", rows=n)
+    if distributed:
+        scored = materialize(scored, "rfm-f")
+    scored = exact_ntile(scored, [F.col("monetary"), cid], k, "m_score", rows=n)
     return scored.withColumn(
         "rfm_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"))
     ).select(*RFM_COLUMNS)
@@ -90,8 +105,8 @@ def mart_customer_rfm_as_of(lines: DataFrame, as_of: str | dt.date = "2011-06-30
 
 def monetary_quintiles(lines: DataFrame, k: int = 5) -> DataFrame:
     """Exact global k-quantile bucket of each known customer's monetary value."""
-    values = customer_values(lines, F.current_date()).select("customer_id", "monetary")
-    return exact_ntile(values, [F.col("monetary"), F.col("customer_id")], k, "bucket")
+    values = materialize(customer_values(lines, F.current_date()).select("customer_id", "monetary"), "monetary")
+    return exact_ntile(values, [F.col("monetary"), F.col("customer_id")], k, "bucket", rows=values.count())
 
 
 def rfm_segment_summary(rfm: DataFrame) -> DataFrame:

@@ -130,31 +130,37 @@ def fct_invoice_lines(stg: DataFrame, lookup: DataFrame, hot: list[tuple] | None
     return number_lines(classify_lines(stg, lookup), hot)
 
 
-def _first_line_key() -> Column:
-    # The line numbered 1 is the one with the smallest ordering tuple.
-    return F.struct(*[F.col(c) for c in LINE_ORDER])
-
-
 def fct_invoices(lines: DataFrame) -> DataFrame:
     """One row per invoice: customer and country of its first line, counts and revenue split.
 
-    Works on the classified lines with or without ``line_number``; the first line is the
-    smallest in line order, so no window is needed and the aggregation pre-combines per task.
+    Takes the numbered line fact.  Counts and sums run as two numeric hash aggregations
+    (per invoice and code, then per invoice), so the distinct-code count needs no extra
+    pass and each phase pre-aggregates inside its task.  The first line's customer and
+    country come from ``line_number = 1`` and are joined on ``invoice_id``; both sides
+    are already partitioned by invoice.
     """
-    first = F.min_by(F.struct("customer_id", "country"), _first_line_key())
-    return lines.groupBy("invoice_id").agg(
-        first.alias("_first"),
-        F.min("invoice_date").alias("invoice_date"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("stock_code").alias("distinct_product_count"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        sum_or_zero(F.col("line_amount"), F.col("is_merchandise")).alias("merchandise_revenue"),
-        sum_or_zero(F.col("line_amount"), ~F.col("is_merchandise")).alias("non_merchandise_revenue"),
-        sum_or_zero(F.col("line_amount")).alias("net_revenue"),
-    ).select(
+    per_code = lines.groupBy("invoice_id", "stock_code").agg(
+        F.min("invoice_date").alias("_date"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_qty"),
+        F.sum(F.when(F.col("is_merchandise"), F.col("line_amount"))).alias("_merch"),
+        F.sum(F.when(~F.col("is_merchandise"), F.col("line_amount"))).alias("_other"),
+        F.sum("line_amount").alias("_net"),
+    )
+    totals = per_code.groupBy("invoice_id").agg(
+        F.min("_date").alias("invoice_date"),
+        F.sum("_lines").cast("long").alias("line_count"),
+        F.count(F.col("stock_code")).alias("distinct_product_count"),
+        F.sum("_qty").cast("long").alias("total_quantity"),
+        sum_or_zero(F.col("_merch")).alias("merchandise_revenue"),
+        sum_or_zero(F.col("_other")).alias("non_merchandise_revenue"),
+        sum_or_zero(F.col("_net")).alias("net_revenue"),
+    )
+    first = lines.where(F.col("line_number") == 1).select("invoice_id", "customer_id", "country")
+    return totals.join(first, "invoice_id", "left").select(
         "invoice_id",
-        F.col("_first.customer_id").alias("customer_id"),
-        F.col("_first.country").alias("country"),
+        "customer_id",
+        "country",
         "invoice_date",
         F.col("invoice_id").startswith("C").alias("is_cancelled"),
         "line_count",

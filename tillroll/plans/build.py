@@ -37,14 +37,15 @@ def lazy_models(raw: DataFrame, lookup: DataFrame) -> Models:
     spark = raw.sparkSession
     stg = star.stg_invoices(raw)
     classified = star.classify_lines(stg, lookup)
+    numbered = star.number_lines(classified)
     return Models(
         raw=raw,
         lookup=lookup,
         dim_date=star.dim_date(spark),
         dim_customers=star.dim_customers(stg),
         dim_products=star.dim_products(stg, lookup),
-        fct_invoice_lines=star.number_lines(classified),
-        fct_invoices=star.fct_invoices(classified),
+        fct_invoice_lines=numbered,
+        fct_invoices=star.fct_invoices(numbered),
         mart_revenue_daily=marts.mart_revenue_daily(classified),
         mart_revenue_monthly=marts.mart_revenue_monthly(classified),
         mart_revenue_by_country=marts.mart_revenue_by_country(classified),

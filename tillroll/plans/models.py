@@ -45,7 +45,7 @@ def fct_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fct_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the invoice fact, store it by event month clustered by invoice, return it."""
     path = new_workspace(spark, "fct_invoices")
-    write_by_month(star.fct_invoices(classified(spark, tables_dir)), path, "invoice_date", ["invoice_id"])
+    write_by_month(star.fct_invoices(line_fact(spark, tables_dir)), path, "invoice_date", ["invoice_id"])
     return read_by_month(spark, path).select(
         "invoice_id", "customer_id", "country", "invoice_date", "is_cancelled", "line_count",
         "distinct_product_count", "total_quantity", "merchandise_revenue",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import incremental, star
-from tillroll.session import new_workspace
+from tillroll.session import materialize, new_workspace
 from tillroll.operators.ranking import hot_keys
 from tillroll.sources.fact_table import FACT_SCHEMA, FactTable, upsert_by_line_key
 from tillroll.sources.tables import read_lookup, read_raw
@@ -66,8 +66,8 @@ def replay_loads(raw: DataFrame, lookup: DataFrame, rounds_per_pass: int = 32) -
     invoice's landed rows, applying rounds r..r+k one after another gives exactly the
     fact of one refresh whose new rows are those of all k+1 rounds.  Rounds are therefore
     applied ``rounds_per_pass`` at a time (1 applies them singly), each pass reading only
-    the rows up to its last stamp, and the fact is checkpointed to the cluster's checkpoint
-    folder after every pass so its lineage stays short.  Load stamps are one per load run,
+    the rows up to its last stamp, and the fact is stored in the cluster's shared folder
+    after every pass so its lineage stays short.  Load stamps are one per load run,
     so their list is small.
     """
     spark = raw.sparkSession
@@ -81,7 +81,7 @@ def replay_loads(raw: DataFrame, lookup: DataFrame, rounds_per_pass: int = 32) -
         last = F.lit(rounds[-1])
         landed = raw.where(F.col("_loaded_at") <= last)
         new_rows = landed if previous is None else landed.where(F.col("_loaded_at") > F.lit(previous))
-        fact = incremental.refresh_lines(fact, landed, lookup, new_rows, hot=hot).checkpoint()
+        fact = materialize(incremental.refresh_lines(fact, landed, lookup, new_rows, hot=hot), "replay")
         previous = rounds[-1]
     return fact
 

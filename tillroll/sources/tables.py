@@ -94,13 +94,15 @@ def write_by_month(
 ) -> None:
     """Write ``df`` partitioned by the event month of ``date_col``, clustered by ``cluster_by``.
 
-    Rows are range-partitioned on the cluster key, so a month that holds a third of all
-    rows still spreads over many tasks, and each task writes sorted files for a few
-    months.  With ``only_present_months`` only the months that occur in ``df`` are
-    replaced and all other months of the table stay as they are.
+    Rows are rebalanced on the month column: adaptive execution sends each month to few
+    tasks (so each month gets few, large files), splits a month that holds a third of all
+    rows over many tasks, and needs no sampling pass over the input.  Each task sorts its
+    rows by month and ``cluster_by`` so files are clustered for row-group skipping.  With
+    ``only_present_months`` only the months that occur in ``df`` are replaced and all
+    other months of the table stay as they are.
     """
-    cluster = [F.col(c) for c in cluster_by]
-    out = with_month(df, date_col).repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+    cluster = [F.col(MONTH_PARTITION)] + [F.col(c) for c in cluster_by]
+    out = with_month(df, date_col).hint("rebalance", MONTH_PARTITION).sortWithinPartitions(*cluster)
     writer = out.write.mode(mode).partitionBy(MONTH_PARTITION)
     if only_present_months:
         writer = writer.option("partitionOverwriteMode", "dynamic")
