@@ -38,3 +38,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_workspace(spark, name)}/data"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Session settings the jobs are designed for.  Adaptive execution re-plans at run time:
+# it coalesces small shuffle partitions, splits skewed join partitions (guest checkouts and
+# a few very large accounts hold big shares of the lines), splits hot months when writing,
+# and turns joins into broadcasts only when a side's measured size is under the threshold.
+# Size the initial shuffle partitions at about shuffle bytes / 128 MB for the largest
+# stage; adaptive execution coalesces from there.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
