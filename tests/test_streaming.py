@@ -65,9 +65,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     first = landed_stream.stream_fact(_stream(spark, landing_dir + "/*"), lookup, f"{scratch}/t", f"{scratch}/cp").collect()
     # Processing a batch a second time (as after a crash before the checkpoint commit).
     table = landed_stream.FactTable(spark, f"{scratch}/t/fact")
-    landed = landed_stream.LandedBatches(spark, f"{scratch}/t/landed")
+    landed = landed_stream.LandedBatches(spark, f"{scratch}/t/landed", landed_stream._event_month())
     rows = landed.write(spark.createDataFrame(raw_rows(LOADS[1][1], LOADS[1][0]), RAW_SCHEMA), 1)
-    staged = table.stage_touched(landed.read(), lookup, rows, table.mark())
+    staged = table.stage_touched(landed.read(), lookup, rows.drop("invoice_yyyymm"), table.mark())
     table.apply(staged)
     table.commit(staged)
     assert sorted(table.read().collect()) == sorted(first)

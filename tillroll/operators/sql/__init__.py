@@ -20,5 +20,9 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL of ``name`` with every placeholder expanded."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return expand(resources.files(__name__).joinpath(f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """``text`` with every ``{name}`` replaced by the expanded statement ``name``."""
     return _PLACEHOLDER.sub(lambda m: statement(m.group(1)), text)

@@ -3,11 +3,13 @@
 Each job reads landed lines with ``readStream`` and does its work in
 ``foreachBatch``: exact distinct counts and the invoice line numbering cannot
 run on a streaming DataFrame, but they run on each micro-batch.  Every batch is
-first written to its own folder (``landed/batch_id=N``), so the lines landed
-so far are always readable and a replayed batch overwrites its own folder
-instead of doubling.  The batch then names what it touches (invoices, days or
-load stamps) and only those are recomputed from all lines landed so far, so
-an invoice or day spread over several batches comes out whole.  Progress is
+first written to its own folder (``landed/batch_id=N``), partitioned inside by
+event month (or load day for the audit), so the lines landed so far are always
+readable and a replayed batch overwrites its own folder instead of doubling.
+The batch then names what it touches (invoices, days or load stamps) and only
+those are recomputed from all lines landed so far, reading only the months or
+load days that can hold them, so an invoice or day spread over several batches
+comes out whole.  Progress is
 kept in the stream checkpoint; a stopped job restarted on the same checkpoint
 resumes where it stopped, and ``trigger(availableNow=True)`` processes all
 available input and then stops.
@@ -18,14 +20,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.audit import load_audit
 from tillroll.operators.marts import MEASURES, mart_revenue_daily
 from tillroll.operators.star import classify_lines, stg_invoices
-from tillroll.schemas import RAW_SCHEMA
+from tillroll.functions.columns import yyyymm
+from tillroll.schemas import MONTH_PARTITION, RAW_SCHEMA
 from tillroll.sources.fact_table import FactTable
 
 
@@ -46,25 +49,55 @@ def read_stream(
 
 
 class LandedBatches:
-    """Micro-batches of landed lines, one folder per batch id."""
+    """Micro-batches of landed lines, one folder per batch id, partitioned inside by a key.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA):
+    ``partition`` names a derived column and its expression (for example the event month).
+    Reading with a list of key values prunes the store to those partitions, so a batch only
+    reads the part of the landed history it can touch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: tuple[str, Column], schema: T.StructType = RAW_SCHEMA):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key, self.key_expr = partition
+        self._stored = T.StructType(
+            schema.fields
+            + [T.StructField("batch_id", T.LongType()), T.StructField(self.key, T.IntegerType())]
+        )
 
     def write(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch (replacing an earlier attempt of the same batch) and read it back."""
         folder = f"{self.path}/batch_id={batch_id}"
-        batch.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def read(self) -> DataFrame:
-        """Every line landed so far."""
+        batch.select(*self.schema.names).withColumn(self.key, self.key_expr).write.mode(
+            "overwrite"
+        ).partitionBy(self.key).parquet(folder)
+        return self.spark.read.schema(
+            T.StructType(self.schema.fields + [T.StructField(self.key, T.IntegerType())])
+        ).parquet(folder)
+
+    def read(self, keys: list[int] | None = None) -> DataFrame:
+        """Lines landed so far, only from partitions ``keys`` when given."""
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            stored = self.spark.read.schema(self._stored).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
+        if keys is not None:
+            stored = stored.where(F.col(self.key).isin(*keys))
+        return stored.select(*self.schema.names)
+
+
+def _keys(df: DataFrame, key: str) -> list[int]:
+    """Distinct partition keys of a batch: one per month or day, so a short list."""
+    return [r[0] for r in df.select(key).distinct().collect()]
+
+
+def _event_month() -> tuple[str, Column]:
+    return (MONTH_PARTITION, yyyymm(F.to_date("invoice_date")))
+
+
+def _load_day() -> tuple[str, Column]:
+    return ("load_day", F.date_format("_loaded_at", "yyyyMMdd").cast("int"))
 
 
 def run_until_caught_up(
@@ -83,15 +116,21 @@ def run_until_caught_up(
 def stream_fact(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Maintain the month-partitioned line fact at ``target`` from a stream of landed lines."""
     spark = stream.sparkSession
-    landed = LandedBatches(spark, f"{target}/landed")
+    landed = LandedBatches(spark, f"{target}/landed", _event_month())
     table = FactTable(spark, f"{target}/fact")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = landed.write(batch, batch_id)
         table.resume()
-        all_rows = landed.read()
-        newest = all_rows.agg(F.max("_loaded_at").alias("m")).first()["m"]
-        staged = table.stage_touched(all_rows, lookup, rows, newest)
+        # A touched invoice's earlier lines are in the months the fact holds it in.
+        touched = rows.select("invoice_id").distinct()
+        held = table.months_frame().join(touched, "invoice_id", "left_semi")
+        months = sorted(set(_keys(rows, MONTH_PARTITION)) | set(_keys(held, MONTH_PARTITION)))
+        newest = rows.agg(F.max("_loaded_at").alias("m")).first()["m"]
+        stamps = [m for m in (table.mark(), newest) if m is not None]
+        staged = table.stage_touched(
+            landed.read(months), lookup, rows.drop(MONTH_PARTITION), max(stamps) if stamps else None
+        )
         table.apply(staged)
         table.commit(staged)
 
@@ -102,13 +141,15 @@ def stream_fact(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: s
 def stream_revenue_daily(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Maintain the daily revenue mart at ``target``; each batch recomputes the days it touches."""
     spark = stream.sparkSession
-    landed = LandedBatches(spark, f"{target}/landed")
+    landed = LandedBatches(spark, f"{target}/landed", _event_month())
     mart_path = f"{target}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = landed.write(batch, batch_id)
         days = rows.select(F.to_date("invoice_date").alias("d")).distinct()
-        affected = landed.read().join(days, F.to_date("invoice_date") == F.col("d"), "left_semi")
+        affected = landed.read(_keys(rows, MONTH_PARTITION)).join(
+            days, F.to_date("invoice_date") == F.col("d"), "left_semi"
+        )
         mart = mart_revenue_daily(classify_lines(stg_invoices(affected), lookup))
         (
             mart.write.mode("overwrite")
@@ -129,13 +170,13 @@ AUDIT_COLUMNS = ["_loaded_at", "line_count", "invoice_count", "first_event_date"
 def stream_load_audit(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Maintain the per-load audit at ``target``; each batch recomputes the stamps it touches."""
     spark = stream.sparkSession
-    landed = LandedBatches(spark, f"{target}/landed")
+    landed = LandedBatches(spark, f"{target}/landed", _load_day())
     audit_path = f"{target}/audit"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = landed.write(batch, batch_id)
         stamps = rows.select("_loaded_at").distinct()
-        affected = landed.read().join(stamps, "_loaded_at", "left_semi")
+        affected = landed.read(_keys(rows, "load_day")).join(stamps, "_loaded_at", "left_semi")
         (
             load_audit(affected)
             .withColumn(AUDIT_KEY, F.date_format("_loaded_at", "yyyyMMddHHmmss"))
