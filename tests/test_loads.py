@@ -119,3 +119,12 @@ def test_load_requests_replay_equals_one_by_one(spark, scratch):
     }
     stamps = {r.invoice_id: r._loaded_at for r in fast.collect()}
     assert stamps["1004"] == _ts("2011-12-10 11:00:00") and stamps["1001"] == _ts("2011-12-10 10:00:00")
+
+
+def test_lookup_from_csv(spark, scratch):
+    path = f"{scratch}/lookup.csv"
+    with open(path, "w") as f:
+        f.write("stock_code,product_type\n" + "\n".join(f"{c},{t}" for c, t in BASE_LOOKUP) + "\n")
+    from tillroll.sources.tables import read_lookup_csv
+
+    assert sorted(map(tuple, read_lookup_csv(spark, path).collect())) == sorted(BASE_LOOKUP)

@@ -109,6 +109,9 @@ def build_all(
     """
     spark = raw.sparkSession
     models, paths = store_models(raw, lookup, folder)
+    for name in MODEL_NAMES:
+        # Each stored model is also published as a view of the session, for SQL users.
+        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
     report = quality.quality_report(models, now)
     report.write.mode("overwrite").parquet(f"{folder}/_quality_report")
     report_rows = spark.read.parquet(f"{folder}/_quality_report").collect()

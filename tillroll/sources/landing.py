@@ -22,7 +22,9 @@ from tillroll.schemas import MONTH_PARTITION, RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.tables import clear_month, read_by_month, with_month, write_by_month
 from tillroll.sources.workbook import conform_rows, quarantined_rows
 
-RAW_CLUSTER = ["invoice_date", "invoice_id", "stock_code"]
+def _raw_cluster() -> list:
+    """Landed rows are clustered by event day, invoice and stock code."""
+    return [F.to_date("invoice_date"), F.col("invoice_id"), F.col("stock_code")]
 
 
 def _ts(value: str | dt.datetime) -> dt.datetime:
@@ -54,7 +56,7 @@ def create_raw_table_if_missing(spark: SparkSession, path: str) -> None:
     """Create an empty landed-line table with the declared schema when none exists."""
     if not table_exists(spark, path):
         empty = spark.createDataFrame([], RAW_SCHEMA)
-        write_by_month(empty, path, "invoice_date", RAW_CLUSTER, mode="overwrite")
+        write_by_month(empty, path, "invoice_date", _raw_cluster(), mode="overwrite")
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +65,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def land(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole landed table at ``path`` with ``df`` (raw line schema)."""
-    write_by_month(df.select(*RAW_COLUMNS), path, "invoice_date", RAW_CLUSTER, mode="overwrite")
+    write_by_month(df.select(*RAW_COLUMNS), path, "invoice_date", _raw_cluster(), mode="overwrite")
     return read_landed(df.sparkSession, path)
 
 
@@ -112,7 +114,7 @@ def replace_months(
     ).parquet(staged_path)
     staged = _landed_months(spark, staged_path)
     present = {r[0] for r in staged.select(MONTH_PARTITION).distinct().collect()}
-    write_by_month(staged.drop(MONTH_PARTITION), path, "invoice_date", RAW_CLUSTER, only_present_months=True)
+    write_by_month(staged.drop(MONTH_PARTITION), path, "invoice_date", _raw_cluster(), only_present_months=True)
     for month in months:
         if month not in present:
             clear_month(spark, path, month, RAW_SCHEMA)

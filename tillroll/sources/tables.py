@@ -80,6 +80,21 @@ def read_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated_lookup(read_table(spark, tables_dir, "stock_code_type", LOOKUP_SCHEMA))
 
 
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load and validate a lookup kept as CSV with a ``stock_code,product_type`` header."""
+    return validated_lookup(spark.read.schema(LOOKUP_SCHEMA).option("header", True).csv(path))
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by an old-to-new map; names not in ``df`` are ignored."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the given types; nulls stay null, and ANSI mode rejects bad values."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+
+
 def with_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(MONTH_PARTITION, yyyymm(F.to_date(F.col(date_col))))
 
@@ -88,7 +103,7 @@ def write_by_month(
     df: DataFrame,
     path: str,
     date_col: str,
-    cluster_by: Sequence[str],
+    cluster_by: Sequence[str | Column],
     mode: str = "overwrite",
     only_present_months: bool = False,
 ) -> None:
@@ -101,7 +116,7 @@ def write_by_month(
     ``only_present_months`` only the months that occur in ``df`` are replaced and all
     other months of the table stay as they are.
     """
-    cluster = [F.col(MONTH_PARTITION)] + [F.col(c) for c in cluster_by]
+    cluster = [F.col(MONTH_PARTITION)] + [F.col(c) if isinstance(c, str) else c for c in cluster_by]
     out = with_month(df, date_col).hint("rebalance", MONTH_PARTITION).sortWithinPartitions(*cluster)
     writer = out.write.mode(mode).partitionBy(MONTH_PARTITION)
     if only_present_months:
