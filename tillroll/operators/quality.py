@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,22 +87,35 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     )
 
 
-@dataclass
 class Models:
-    """The landed lines, the lookup and every model built from them."""
-
-    raw: DataFrame
-    lookup: DataFrame
-    dim_date: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fct_invoice_lines: DataFrame
-    fct_invoices: DataFrame
-    mart_revenue_daily: DataFrame
-    mart_revenue_monthly: DataFrame
-    mart_revenue_by_country: DataFrame
-    mart_daily_transaction_detail: DataFrame
-    mart_customer_rfm: DataFrame
+    """The landed lines, the lookup and every model built from them.
+
+    Each model is given either as a DataFrame or as a function that builds it; a model is
+    built on first use only, so a check that reads one table never plans the others.
+    """
+
+    NAMES = (
+        "raw", "lookup", "dim_date", "dim_customers", "dim_products", "fct_invoice_lines",
+        "fct_invoices", "mart_revenue_daily", "mart_revenue_monthly", "mart_revenue_by_country",
+        "mart_daily_transaction_detail", "mart_customer_rfm",
+    )
+
+    def __init__(self, **models):
+        missing = set(self.NAMES) - set(models)
+        if missing:
+            raise TypeError(f"models missing: {sorted(missing)}")
+        self._builders = {k: v for k, v in models.items() if callable(v) and not isinstance(v, DataFrame)}
+        for name, value in models.items():
+            if name not in self._builders:
+                setattr(self, name, value)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        builders = self.__dict__.get("_builders", {})
+        if name not in builders:
+            raise AttributeError(name)
+        value = builders[name]()
+        setattr(self, name, value)
+        return value
 
 
 UNIQUE_COLUMNS = [

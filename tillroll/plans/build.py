@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,24 +38,31 @@ def lazy_models(raw: DataFrame, lookup: DataFrame) -> Models:
     spark = raw.sparkSession
     stg = star.stg_invoices(raw)
     classified = star.classify_lines(stg, lookup)
-    numbered = star.number_lines(classified)
-    return Models(
+    models: Models
+
+    def numbered() -> DataFrame:
+        return star.number_lines(classified)
+
+    models = Models(
         raw=raw,
         lookup=lookup,
-        dim_date=star.dim_date(spark),
-        dim_customers=star.dim_customers(stg),
-        dim_products=star.dim_products(stg, lookup),
+        dim_date=lambda: star.dim_date(spark),
+        dim_customers=lambda: star.dim_customers(stg),
+        dim_products=lambda: star.dim_products(stg, lookup),
         fct_invoice_lines=numbered,
-        fct_invoices=star.fct_invoices(numbered),
-        mart_revenue_daily=marts.mart_revenue_daily(classified),
-        mart_revenue_monthly=marts.mart_revenue_monthly(classified),
-        mart_revenue_by_country=marts.mart_revenue_by_country(classified),
-        mart_daily_transaction_detail=marts.mart_daily_transaction_detail(classified),
-        mart_customer_rfm=rfm.mart_customer_rfm(classified),
+        fct_invoices=lambda: star.fct_invoices(models.fct_invoice_lines),
+        mart_revenue_daily=lambda: marts.mart_revenue_daily(classified),
+        mart_revenue_monthly=lambda: marts.mart_revenue_monthly(classified),
+        mart_revenue_by_country=lambda: marts.mart_revenue_by_country(classified),
+        mart_daily_transaction_detail=lambda: marts.mart_daily_transaction_detail(classified),
+        mart_customer_rfm=lambda: rfm.mart_customer_rfm(classified),
     )
+    return models
 
 
-def store_models(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[Models, dict[str, str]]:
+def store_models(
+    raw: DataFrame, lookup: DataFrame, folder: str, max_parallel_writes: int = 4
+) -> tuple[Models, dict[str, str]]:
     """Write every model as its own table below ``folder`` and return them read back.
 
     The line fact is written first and every downstream model is built from the stored
@@ -70,7 +78,6 @@ def store_models(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[Models
     write_by_month(star.fct_invoice_lines(stg, lookup), paths["fct_invoice_lines"], "invoice_date",
                    ["invoice_date", "invoice_id", "line_number"])
     lines = read_by_month(spark, paths["fct_invoice_lines"]).select(*star.FACT_COLUMNS)
-    write_by_month(star.fct_invoices(lines), paths["fct_invoices"], "invoice_date", ["invoice_id"])
 
     plain = {
         "dim_date": star.dim_date(spark),
@@ -82,8 +89,15 @@ def store_models(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[Models
         "mart_daily_transaction_detail": marts.mart_daily_transaction_detail(lines),
         "mart_customer_rfm": rfm.mart_customer_rfm(lines),
     }
-    for name, df in plain.items():
-        df.write.mode("overwrite").parquet(paths[name])
+    writes = [
+        lambda: write_by_month(star.fct_invoices(lines), paths["fct_invoices"], "invoice_date", ["invoice_id"])
+    ] + [
+        (lambda df=df, name=name: df.write.mode("overwrite").parquet(paths[name])) for name, df in plain.items()
+    ]
+    # The downstream models only read the stored fact and staging, so their jobs run at once.
+    with ThreadPoolExecutor(max_workers=max_parallel_writes) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     stored = {name: spark.read.parquet(paths[name]) for name in plain}
     models = Models(
         raw=raw,
