@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,14 +142,27 @@ def reload_day(
     return read_landed(spark, raw_path)
 
 
+def delete_where(
+    spark: SparkSession, raw_path: str, condition: Column, months: Iterable[int], staging_root: str
+) -> DataFrame:
+    """Delete the landed lines of ``months`` for which ``condition`` holds.
+
+    Parquet tables have no row deletes, so each named month is rewritten without those
+    rows; the condition must only match rows of the named months.
+    """
+    months = sorted(set(months))
+    landed = _landed_months(spark, raw_path).where(F.col(MONTH_PARTITION).isin(*months))
+    keep = landed.drop(MONTH_PARTITION).where(~F.coalesce(condition, F.lit(False)))
+    replace_months(spark, raw_path, keep.select(*RAW_COLUMNS), months, staging_root)
+    return read_landed(spark, raw_path)
+
+
 def delete_event_day(spark: SparkSession, raw_path: str, day: str | dt.date, staging_root: str) -> DataFrame:
     """Delete every landed line of one event day; only that day's month is rewritten."""
     d = _day(day)
-    month = d.year * 100 + d.month
-    landed = _landed_months(spark, raw_path).where(F.col(MONTH_PARTITION) == F.lit(month))
-    keep = landed.drop(MONTH_PARTITION).where(F.to_date("invoice_date") != F.lit(d))
-    replace_months(spark, raw_path, keep.select(*RAW_COLUMNS), [month], staging_root)
-    return read_landed(spark, raw_path)
+    return delete_where(
+        spark, raw_path, F.to_date("invoice_date") == F.lit(d), [d.year * 100 + d.month], staging_root
+    )
 
 
 def request_problems(requests: DataFrame) -> DataFrame:

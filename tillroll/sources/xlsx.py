@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SHEET_NAMES, WORKBOOK_SCHEMA
+from tillroll.sources.workbook import stack_sheets
 
 # Header cells of the source sheets and the column each one fills.
 SHEET_HEADERS = {
@@ -145,10 +146,15 @@ def read_workbook_files(
     """Decode every named sheet of every workbook under ``paths`` into sheet rows.
 
     One task per (file, sheet) pair; a sheet missing from a file yields no rows.  The
-    sheets come out stacked, in the workbook-row schema.
+    sheets are stacked by column name, in the workbook-row schema.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
-    pairs = files.select("content", F.explode(F.array(*[F.lit(s) for s in sheets])).alias("sheet"))
-    n_pairs = pairs.count()
-    spread = pairs.repartition(max(n_pairs, 1))
-    return spread.mapInPandas(_decode_batches, WORKBOOK_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("content")
+    n_files = files.count()
+    # One file per task: the file listing is small, and each sheet of each file decodes alone.
+    spread = files.repartition(max(n_files, 1))
+    return stack_sheets(
+        [
+            spread.select("content", F.lit(sheet).alias("sheet")).mapInPandas(_decode_batches, WORKBOOK_SCHEMA)
+            for sheet in sheets
+        ]
+    )
