@@ -28,9 +28,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A table stored as one small file reads as a single task, which would also run all the
+    per-line work after the scan in that one task.  Large tables arrive in many splits and
+    are left alone, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed invoice lines, read with the declared raw schema."""
-    return read_table(spark, tables_dir, "raw_invoice", RAW_SCHEMA)
+    return spread_small_scan(read_table(spark, tables_dir, "raw_invoice", RAW_SCHEMA))
 
 
 class InvalidLookup(ValueError):
