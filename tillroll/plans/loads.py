@@ -32,8 +32,15 @@ def _working_copy(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
 
 
 def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conformed sheet rows of both sheets, keyed by sheet and sheet_row."""
-    return workbook.conform_rows(_workbook(spark, tables_dir))
+    """Conformed sheet rows of both sheets, keyed by sheet and sheet_row.
+
+    The sheet-row table already holds both sheets stacked by column name; malformed rows
+    are written to a quarantine table beside the result.
+    """
+    rows = _workbook(spark, tables_dir)
+    folder = new_workspace(spark, "workbook_ingest")
+    workbook.quarantined_rows(rows).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return workbook.conform_rows(rows)
 
 
 def quarantine_bad_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,13 +86,15 @@ def delete_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the logged loader runs against a copy of the landed table."""
     raw_path, staging = _working_copy(spark, tables_dir, "run_load_requests")
-    landed, _ = landing.run_load_requests(
+    landed, rejected = landing.run_load_requests(
         read_table(spark, tables_dir, "load_requests"),
         _workbook(spark, tables_dir),
         raw_path,
         raw_path + "_quarantine",
         staging,
     )
+    # Invalid requests are reported beside the landed table, each with its reason.
+    rejected.write.mode("overwrite").parquet(raw_path + "_rejected_requests")
     return landed
 
 
