@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import (
     count_where,
     day_name,
+    day_of_week,
     is_weekend,
     iso_week,
     iso_year,
@@ -170,8 +171,19 @@ def revenue_daily_calendar(lines: DataFrame, dates: DataFrame) -> DataFrame:
 
 def weekday_weekend_revenue(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Trading days, lines, invoices and net revenue per day of week, through the calendar."""
-    cal = F.broadcast(dates.select("date_day", "day_of_week", "day_name", "is_weekend"))
-    joined = lines.join(cal, lines["invoice_date"] == F.col("date_day"), "left")
+    cal = F.broadcast(
+        dates.select("date_day", F.col("day_of_week").alias("_dow"), F.col("day_name").alias("_name"),
+                     F.col("is_weekend").alias("_weekend"))
+    )
+    # A line dated outside the calendar still gets its weekday, computed from the date.
+    joined = lines.join(cal, lines["invoice_date"] == F.col("date_day"), "left").select(
+        "invoice_date",
+        "invoice_id",
+        "line_amount",
+        F.coalesce(F.col("_dow"), day_of_week("invoice_date")).alias("day_of_week"),
+        F.coalesce(F.col("_name"), day_name("invoice_date")).alias("day_name"),
+        F.coalesce(F.col("_weekend"), is_weekend("invoice_date")).alias("is_weekend"),
+    )
     per_day_invoice = joined.groupBy("day_of_week", "day_name", "is_weekend", "invoice_date", "invoice_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("line_amount").alias("_net")
     )
