@@ -89,3 +89,20 @@ def test_rfm_scores_and_segments(spark):
         (6, 1, 1, 4, "At Risk"),
         (7, 1, 4, 1, "At Risk"),
     ]
+
+
+def test_distinct_estimate_is_exact_when_small_and_close_when_large(spark):
+    big = spark.range(0, 20000).select(F.lit("big").alias("k"), (F.col("id") % 5000).alias("c"))
+    small = spark.range(0, 60).select(F.lit("small").alias("k"), (F.col("id") % 17).alias("c"))
+    nulls = spark.range(0, 5).select(F.lit("none").alias("k"), F.lit(None).cast("long").alias("c"))
+    got = {r.k: r.approx_customers for r in marts.distinct_estimate(big.unionByName(small).unionByName(nulls), "k", F.col("c")).collect()}
+    assert got["small"] == 17.0 and got["none"] == 0.0
+    assert abs(got["big"] - 5000) <= 0.05 * 5000
+
+
+def test_approx_reach_on_fixture(spark):
+    lines = _lines(spark)
+    got = {r.stock_code: r.approx_customers for r in marts.approx_product_reach(lines).collect()}
+    assert got["85A"] == 1.0 and got["20"] == 0.0 and got["30"] == 0.0
+    days = {r.invoice_date: r.approx_customers for r in marts.approx_daily_distinct_customers(lines).collect()}
+    assert days[dt.date(2010, 1, 4)] == 1.0 and days[dt.date(2010, 2, 1)] == 0.0

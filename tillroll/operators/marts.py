@@ -394,25 +394,50 @@ def new_customers_monthly(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct known customers per trading day, returns included.
+EXACT_BELOW = 1_000
+
+
+def distinct_estimate(
+    df: DataFrame, key: str, value: Column, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Per ``key``: the number of distinct non-null ``value``, estimated, exact where small.
 
-    Each task keeps a small HyperLogLog++ sketch per day and only sketches are shuffled,
-    so the cost does not grow with the number of distinct customers.  With the default
-    relative standard deviation of 1%, the 5% error budget is five standard deviations,
-    and small days come out exact.
+    Every group first gets a HyperLogLog++ estimate; each task keeps one small sketch per
+    group and only sketches are shuffled.  A sketch can miscount a small group by one (two
+    values sharing a register), which is a large relative error there, so groups estimated
+    under ``exact_below`` are counted exactly: their rows are deduplicated per (key, value)
+    and counted in two aggregation phases.  Above that, the 1% relative standard deviation
+    keeps the estimate well inside a 5% error.
     """
-    known = F.when(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID), F.col("customer_id"))
-    return lines.groupBy("invoice_date").agg(
-        F.approx_count_distinct(known, rsd).cast("double").alias("approx_customers")
+    rows = df.select(F.col(key), value.alias("_v"))
+    approx = rows.groupBy(key).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
+    small = approx.where(F.col("_approx") < exact_below).select(key)
+    exact = (
+        rows.where(F.col("_v").isNotNull())
+        .join(small, key, "left_semi")
+        .groupBy(key, "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return approx.join(exact, key, "left").select(
+        key,
+        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
+        .otherwise(F.col("_approx"))
+        .cast("double")
+        .alias("approx_customers"),
     )
 
 
+def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct known customers per trading day, returns included (small days exact)."""
+    known = F.when(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID), F.col("customer_id"))
+    return distinct_estimate(lines, "invoice_date", known, rsd)
+
+
 def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct known customers buying each code on non-return lines (0 when none)."""
     buyer = F.when(
         (F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_returned(), F.col("customer_id")
     )
-    return lines.groupBy("stock_code").agg(
-        F.approx_count_distinct(buyer, rsd).cast("double").alias("approx_customers")
-    )
+    return distinct_estimate(lines, "stock_code", buyer, rsd)
