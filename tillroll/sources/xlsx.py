@@ -13,17 +13,22 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SHEET_NAMES, WORKBOOK_SCHEMA
 from tillroll.sources.workbook import stack_sheets
 
+# The decoder runs on Python workers; ship it by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Header cells of the source sheets and the column each one fills.
 SHEET_HEADERS = {
     "Invoice": "invoice",
