@@ -96,8 +96,8 @@ def _event_month() -> tuple[str, Column]:
     return (MONTH_PARTITION, yyyymm(F.to_date("invoice_date")))
 
 
-def _load_day() -> tuple[str, Column]:
-    return ("load_day", F.date_format("_loaded_at", "yyyyMMdd").cast("int"))
+def _load_month() -> tuple[str, Column]:
+    return ("load_month", yyyymm(F.to_date("_loaded_at")))
 
 
 def run_until_caught_up(
@@ -162,24 +162,28 @@ def stream_revenue_daily(stream: DataFrame, lookup: DataFrame, target: str, chec
     return spark.read.parquet(mart_path).select("invoice_date", *MEASURES)
 
 
-AUDIT_KEY = "load_key"
+AUDIT_KEY = "load_month"
 AUDIT_COLUMNS = ["_loaded_at", "line_count", "invoice_count", "first_event_date", "last_event_date",
                  "late_lines", "guest_lines"]
 
 
 def stream_load_audit(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Maintain the per-load audit at ``target``; each batch recomputes the stamps it touches."""
+    """Maintain the per-load audit at ``target``, stored by load month.
+
+    Each batch recomputes the audit rows of every stamp in the load months it touches, from
+    the landed rows of those months only, and replaces those months of the audit.
+    """
     spark = stream.sparkSession
-    landed = LandedBatches(spark, f"{target}/landed", _load_day())
+    key, key_expr = _load_month()
+    landed = LandedBatches(spark, f"{target}/landed", (key, key_expr))
     audit_path = f"{target}/audit"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = landed.write(batch, batch_id)
-        stamps = rows.select("_loaded_at").distinct()
-        affected = landed.read(_keys(rows, "load_day")).join(stamps, "_loaded_at", "left_semi")
+        affected = landed.read(_keys(rows, key))
         (
             load_audit(affected)
-            .withColumn(AUDIT_KEY, F.date_format("_loaded_at", "yyyyMMddHHmmss"))
+            .withColumn(AUDIT_KEY, key_expr)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(AUDIT_KEY)
