@@ -73,7 +73,7 @@ def invoices_spanning_loads(raw: DataFrame) -> DataFrame:
 
 
 def reload_diff(landed_day: DataFrame, source_day: DataFrame) -> DataFrame:
-    """Per invoice of one day: landed lines against current source lines, and the verdict.
+    """Per invoice of one day: landed lines against current source lines, and a status.
 
     Lines are compared as multisets over the source columns (nulls equal): both sides are
     counted per distinct line, then matched with a null-safe full outer join.
