@@ -8,7 +8,8 @@ done, after one or two steps for most texts.
 
 Documents with equal sets are compared once.  Documents that share a band are candidates:
 each meets the smallest document of its bucket first, and only buckets that then still hold
-several components are compared further.  Every link is confirmed on the full sets, so no
+several components are compared further.  One bit of each slot shows which candidates are
+too far apart to fetch their sets.  Every link is confirmed on the full sets, so no
 false link survives; a pair at the threshold is missed with a chance of about
 ``(1 - threshold**ROWS)**BANDS``, less than one in a hundred thousand.
 
@@ -19,12 +20,13 @@ table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -33,6 +35,8 @@ from tillroll.session import materialize
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
+#: Half of the slots leave their bits in one number, so that it fits a signed integer.
+_HALF = SLOTS // 2
 REMEMBERED_WORDS = 500_000
 _SHINGLES_AT_ONCE = 300_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -113,6 +117,19 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def slot_bits(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last bit of every slot, packed in two integers.  Equal slots have equal bits."""
+    bits = (signature & np.uint64(1)).astype(np.int64)
+    places = np.int64(1) << np.arange(_HALF, dtype=np.int64)
+    return bits[:, :_HALF] @ places, bits[:, _HALF:] @ places
+
+
+def least_equal_bits(percent: int) -> int:
+    """Equal bits that a pair of this similarity has, but for a chance of about one in a billion."""
+    equal = (1 + percent / 100) / 2
+    return math.floor(SLOTS * equal - 6.5 * math.sqrt(SLOTS * equal * (1 - equal)))
+
+
 def _bounded(sets: list[np.ndarray]) -> Iterator[slice]:
     """Runs of sets with a bounded number of shingles together, or a single larger set."""
     start = held = 0
@@ -129,14 +146,17 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
     for batch in batches:
         sets = [shingles(text, hashes) for text in batch["data"]]
-        keys = [band_keys(signatures(sets[run])) for run in _bounded(sets)]
+        signed = [signatures(sets[run]) for run in _bounded(sets)]
+        bits = [slot_bits(part) for part in signed]
         yield pd.DataFrame(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "sum_a": [int(s.sum().astype(np.int64)) for s in sets],
                 "sum_b": [int(mix(s, 7).sum().astype(np.int64)) for s in sets],
-                "bands": [k for run in keys for k in run.astype(np.int64)],
+                "bits_a": [int(b) for part in bits for b in part[0]],
+                "bits_b": [int(b) for part in bits for b in part[1]],
+                "bands": [k for part in signed for k in band_keys(part).astype(np.int64)],
             }
         )
 
@@ -166,46 +186,48 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
     )
     signed = materialize(
-        texts.mapInPandas(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>"),
+        texts.mapInPandas(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bits_a long, bits_b long, bands array<long>"),
         "signatures",
     )
     same = ["n_shingles", "sum_a", "sum_b"]
+    traits = [F.first(c).alias(c) for c in ("bits_a", "bits_b", "bands")]
     unique = materialize(
-        signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
-        "unique-sets",
+        signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), *traits), "unique-sets"
     )
-    members = unique.select("first_id", "n_shingles", F.explode("bands").alias("bucket"))
-    member = F.struct(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"))
-    heads = members.groupBy("bucket").agg(F.min(member).alias("head"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    member = F.struct(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"), "bits_a", "bits_b").alias("member")
+    members = unique.select(member, F.explode("bands").alias("bucket"))
+    heads = members.groupBy("bucket").agg(F.min("member").alias("head"), F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = materialize(members.join(heads.drop("held"), "bucket"), "buckets")
 
-    def similar_size(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    first_pairs = materialize(
-        shared.where((F.col("head.id") < F.col("first_id")) & similar_size("head.n", "n_shingles"))
-        .select(F.col("head.id").alias("a"), F.col("first_id").alias("b"))
-        .distinct(),
-        "pairs",
+    def may_link(a: str, b: str) -> Column:
+        unequal = F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a"))) + F.bit_count(
+            F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b"))
+        )
+        similar_size = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+        return (F.col(f"{a}.id") < F.col(f"{b}.id")) & similar_size & (unequal <= SLOTS - least_equal_bits(percent))
+
+    ends = [F.col("head.id").alias("a"), F.col("member.id").alias("b")]
+    first_pairs = materialize(shared.where(may_link("head", "member")).select(*ends).distinct(), "pairs")
+    wanted = shared.select(F.col("member.id").alias("doc_id")).distinct()
+    sets = materialize(
+        texts.join(wanted, "doc_id", "left_semi").mapInPandas(_set_rows, "doc_id long, shingles array<long>"), "sets"
     )
-    wanted = shared.select(F.col("first_id").alias("doc_id")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInPandas(_set_rows, "doc_id long, shingles array<long>"), "sets")
     links = materialize(_confirmed(first_pairs, sets, percent), "near-links")
     components = connected_components(links)
 
     # Buckets that still hold several components: their other pairs may link these.
-    labelled = shared.join(components, F.col("first_id") == F.col("node"), "left").select(
-        "bucket", "first_id", "n_shingles", F.coalesce("component", "first_id").alias("component")
+    labelled = materialize(
+        shared.join(components, F.col("member.id") == F.col("node"), "left").select(
+            "bucket", "member", F.coalesce("component", "member.id").alias("component")
+        ),
+        "labelled",
     )
-    labelled = materialize(labelled, "labelled")
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = materialize(labelled.join(mixed.select("bucket"), "bucket"), "open-buckets")
-    left = open_members.toDF("bucket", "a", "n_a", "of_a")
-    right = open_members.toDF("bucket", "b", "n_b", "of_b")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_members = materialize(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), "open-buckets")
+    left, right = open_members.toDF("bucket", "x", "of_x"), open_members.toDF("bucket", "y", "of_y")
     others = (
-        left.join(right, "bucket")
-        .where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & similar_size("n_a", "n_b"))
-        .select("a", "b")
+        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("of_x") != F.col("of_y")) & may_link("x", "y"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
     )
@@ -218,5 +240,5 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     component = F.coalesce("component", "doc_id")
     return signed.join(found, same, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )

@@ -4,12 +4,14 @@ A window is a string of ``length`` bytes.  A byte goes if a window that covers i
 starts earlier: in a document with a smaller id, or further ahead in the same one.
 
 Equal windows have the same smallest 16-byte hash, their anchor.  Runs of windows with one
-anchor are the unit of work: runs whose anchor occurs once need no further look, equal runs
-are merged before they are moved, and the rest are dealt out by anchor.  Each worker then
-joins its runs to one text, builds the Burrows-Wheeler transform and derives the common
-prefixes of neighbouring suffixes by increasing length: a boundary between two suffixes
-leads, one byte further to the left, to the boundaries that are one byte longer.  The search
-stops at ``length``; neighbours that no boundary has parted by then hold equal windows.
+anchor are the unit of work.  Anchors are counted first, and a bit filter of fixed size tells
+every worker which ones may occur again; the few that it lets through in vain do no harm.
+Equal documents and equal runs are merged, and the remaining runs are dealt out by anchor.
+Each worker joins its runs to one text, builds the Burrows-Wheeler transform and derives the
+common prefixes of neighbouring suffixes by increasing length: a boundary between two
+suffixes leads, one byte further to the left, to the boundaries that are one byte longer.
+The search stops at ``length``; neighbours that no boundary has parted by then hold equal
+windows.
 
 Texts are UTF-8 bytes and are judged as they come in, not by what is left of them.  A null
 text is empty.  Rows repeated in full count as one document, and rows without an id are
@@ -19,10 +21,11 @@ returned unchanged and repeat nothing.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize
@@ -33,15 +36,28 @@ GAP = 0xFF
 #: Bytes that one worker orders at a time.
 BUCKET_BYTES = 1_000_000
 #: An anchor with more different runs than this is dealt out window by window.
-FREQUENT = 1000
+FREQUENT = 2000
+#: Size of the filter of repeated anchors: 16 MB, whatever the corpus.
+FILTER_BITS = 1 << 27
+_BITMAP_BITS = 32_768
 _BLOCK = 1 << 19
 _PLACE_BITS = np.uint64(20)
 _RUN_BITS = 13
 _LONGEST_RUN = 4096
 
 
-def _block_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window, number of windows and occurrences of each run in one block."""
+class Runs(NamedTuple):
+    """Runs of windows with a common anchor: text number, first window, windows, and uses of the anchor."""
+
+    anchor: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    times: np.ndarray
+
+
+def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """For each window the least hash in it, with the place of its first use in the low bits."""
     h = data.astype(np.uint64) + np.uint64(1)
     width = 1
     while width < ANCHOR_BYTES:
@@ -51,39 +67,47 @@ def _block_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
-    # The place in the low bits makes the smallest value also the leftmost of equal ones.
     h = (h >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(h), dtype=np.uint64)
     span, width = length - ANCHOR_BYTES + 1, 1
     while width * 2 <= span:
         h = np.minimum(h[:-width], h[width:])
         width *= 2
-    if width < span:
-        h = np.minimum(h[: len(h) - (span - width)], h[span - width :])
-    anchor = h >> _PLACE_BITS
-    new = np.ones(len(h), bool)
-    new[1:] = anchor[1:] != anchor[:-1]
-    moves = np.zeros(len(h), np.int64)
-    moves[1:] = h[1:] != h[:-1]
-    moves = np.cumsum(moves)
-    starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(h))
-    if (ends - starts).max() > _LONGEST_RUN:
-        starts = np.flatnonzero(new | (np.arange(len(h)) % _LONGEST_RUN == 0))
-        ends = np.append(starts[1:], len(h))
-    return anchor[starts].astype(np.int64), starts, ends - starts, 1 + (moves[ends - 1] > moves[starts])
-
-
-def runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with a common anchor, which together hold every window of a text once."""
-    whole = np.frombuffer(data, np.uint8)
-    parts = [
-        (a, s + at, n, o)
-        for at in range(0, len(whole) - length + 1, _BLOCK)
-        for a, s, n, o in [_block_runs(whole[at : at + _BLOCK + length - 1], length)]
-    ]
+    return np.minimum(h[: len(h) - (span - width)], h[span - width :]) if width < span else h
+
+
+def runs(texts: list[bytes], length: int) -> Runs:
+    """Runs that together hold every window of every text once.
+
+    The texts are joined and read in blocks; windows that reach into the next text are left out.
+    """
+    joined = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes)
+    parts = []
+    for at in range(0, len(joined) - length + 1, _BLOCK):
+        least = _least_hashes(joined[at : at + _BLOCK + length - 1], length)
+        anchor = least >> _PLACE_BITS
+        change = np.zeros(len(least) + 1, np.int64)
+        near = ends[np.searchsorted(ends, at) : np.searchsorted(ends, at + len(least) + length)] - at
+        np.add.at(change, np.clip(near - length + 1, 0, len(least)), 1)
+        np.add.at(change, np.clip(near, 0, len(least)), -1)
+        inside = np.cumsum(change[:-1]) == 0
+        new = np.arange(at, at + len(least)) % _LONGEST_RUN == 0
+        new[0] = True
+        new[1:] |= (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])
+        first = near[(near > 0) & (near < len(least))]
+        new[first] = True
+        starts = np.flatnonzero(new)
+        stops = np.append(starts[1:], len(least))
+        chosen = inside[starts]
+        starts, stops = starts[chosen], stops[chosen]
+        text = np.searchsorted(ends, starts + at, side="right")
+        # The first use of the anchor moves inside a run only if the anchor occurs again.
+        again = least[stops - 1] != least[starts]
+        parts.append((anchor[starts].astype(np.int64), text, starts + at - (ends - sizes)[text], stops - starts, 1 + again))
     if not parts:
-        return (np.zeros(0, np.int64),) * 4
-    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+        return Runs(*(np.zeros(0, np.int64),) * 5)
+    return Runs(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -159,48 +183,68 @@ def first_windows(texts: list[bytes], length: int) -> list[list[tuple[int, int]]
     return out
 
 
-def uncovered(size: int, candidates: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
-    """Which bytes stay: candidate runs lose all windows but the first ones."""
+def uncovered(size: int, start: np.ndarray, count: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes stay: the given runs lose all their windows but the first ones."""
     change = np.zeros(size + 1, np.int64)
-    for packed, sign in ((candidates, 1), (firsts, -1)):
-        start, count = packed >> _RUN_BITS, packed & ((1 << _RUN_BITS) - 1)
-        np.add.at(change, start, sign)
-        np.add.at(change, start + count, -sign)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + count, -1)
+    np.add.at(change, firsts >> _RUN_BITS, -1)
+    np.add.at(change, (firsts >> _RUN_BITS) + (firsts & ((1 << _RUN_BITS) - 1)), 1)
     repeats = np.cumsum(np.cumsum(change[:-1]) > 0)
     before = np.zeros(size, np.int64)
     before[length:] = repeats[:-length]
     return repeats == before
 
 
-def _packed(start: Column | str, count: Column | str) -> Column:
-    """A run in one number: its first window and its number of windows."""
-    return F.shiftleft(F.col(start) if isinstance(start, str) else start, _RUN_BITS) + count
-
-
-def _anchored(length: int):
-    def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _counted(length: int):
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, data in zip(batch["doc_id"], batch["data"], strict=True):
-                anchor, start, count, times = runs(data, length)
-                if len(anchor):
-                    yield pd.DataFrame({"anchor": anchor, "doc_id": doc_id, "run": (start << _RUN_BITS) + count, "times": times})
+            found = runs(batch["data"].tolist(), length)
+            order = np.argsort(found.anchor)
+            anchor = found.anchor[order]
+            starts = np.flatnonzero(np.diff(anchor, prepend=-1))
+            times = np.add.reduceat(found.times[order], starts) if len(starts) else starts
+            yield pd.DataFrame({"anchor": anchor[starts], "times": times})
+
+    return counted
+
+
+def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """The filter: bit ``anchor % FILTER_BITS`` is set for every anchor that occurs more than once."""
+    counts = texts.select("data").mapInPandas(_counted(length), "anchor long, times long")
+    bit = F.col("anchor") % FILTER_BITS + 1
+    maps = (
+        counts.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
+        .groupBy(F.bitmap_bucket_number(bit).alias("number"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    )
+    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for row in maps.toLocalIterator():
+        bits[row["number"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
 
-    return anchored
+def _chosen(texts: list[bytes], length: int, bits: np.ndarray) -> Runs:
+    """The runs whose anchor may occur again."""
+    found = runs(texts, length)
+    bit = found.anchor % FILTER_BITS
+    repeated = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+    return Runs(*(column[repeated] for column in found))
 
 
-def _cut(length: int):
-    """The bytes of each candidate run."""
+def _cut(length: int, shared):
+    """The bytes of each run that may occur again."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, data, wanted in zip(batch["doc_id"], batch["data"], batch["candidates"], strict=True):
-                anchor, start, count, _ = runs(data, length)
-                chosen = np.isin(start, np.asarray(wanted) >> _RUN_BITS)
-                anchor, start, count = anchor[chosen], start[chosen], count[chosen]
-                pieces = [data[s : s + n + length - 1] for s, n in zip(start.tolist(), count.tolist(), strict=True)]
-                # Equal runs of one document: the earliest stands for all.
-                frame = pd.DataFrame({"anchor": anchor, "piece": pieces, "doc_id": doc_id, "start": start})
-                yield frame.drop_duplicates("piece")
+            batch = batch.sort_values("doc_id")
+            texts = batch["data"].tolist()
+            found = _chosen(texts, length, shared.value)
+            spans = zip(found.text.tolist(), found.start.tolist(), (found.start + found.count + length - 1).tolist(), strict=True)
+            pieces = [texts[t][start:end] for t, start, end in spans]
+            ids = batch["doc_id"].to_numpy()[found.text]
+            frame = pd.DataFrame({"anchor": found.anchor, "piece": pieces, "doc_id": ids, "start": found.start})
+            yield frame.drop_duplicates("piece")  # the earliest stands for all
 
     return cut
 
@@ -221,39 +265,52 @@ def _expanded(length: int):
     return expanded
 
 
-def _left_over(length: int):
+def _left_over(length: int, shared):
     def left_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            texts = batch["data"].tolist()
+            found = _chosen(texts, length, shared.value)
+            edges = np.searchsorted(found.text, np.arange(len(texts) + 1))
             rows = []
-            for row in batch.itertuples(index=False):
-                data, removed, spans = row.data, 0, 0
-                if row.candidates is not None:
-                    firsts = np.zeros(0, np.int64) if row.firsts is None else row.firsts
-                    stays = uncovered(len(data), np.asarray(row.candidates), np.asarray(firsts), length)
+            for i, (doc_id, firsts, copy) in enumerate(zip(batch["doc_id"], batch["firsts"], batch["copy"], strict=True)):
+                data, run = texts[i], slice(edges[i], edges[i + 1])
+                removed = spans = 0
+                if copy is True:
+                    removed, spans, data = len(data), 1, b""
+                elif run.start < run.stop and not pd.isna(doc_id):
+                    known = np.zeros(0, np.int64) if firsts is None else np.asarray(firsts)
+                    stays = uncovered(len(data), found.start[run], found.count[run], known, length)
                     removed = int((~stays).sum())
                     spans = int((~stays[1:] & stays[:-1]).sum()) + int(not stays[0])
-                    data = np.frombuffer(data, np.uint8)[stays].tobytes()
-                rows.append((row.doc_id, len(row.data), removed, spans, data))
+                    data = np.frombuffer(data, np.uint8)[stays].tobytes() if removed else data
+                rows.append((doc_id, len(texts[i]), removed, spans, data))
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     return left_over
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """Ids of documents whose whole text another one with a smaller id has."""
+    marked = texts.where(F.length("data") >= length).select(
+        "doc_id", F.xxhash64("data").alias("a"), F.xxhash64(F.lit(1), "data").alias("b"), F.length("data").alias("size")
+    )
+    marked = materialize(marked, "text-hashes")
+    firsts = marked.groupBy("a", "b", "size").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    groups = materialize(firsts.where("first_id < last_id").drop("last_id"), "equal-texts")
+    return materialize(marked.join(groups, ["a", "b", "size"]).where("doc_id > first_id").select("doc_id").distinct(), "copies")
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the bytes left) of each document."""
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
     )
     known = texts.where(F.col("doc_id").isNotNull())
-    anchors = materialize(known.mapInPandas(_anchored(length), "anchor long, doc_id long, run long, times int"), "anchors")
-    repeated = materialize(anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"), "repeated")
-    candidates = materialize(
-        anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("run").alias("candidates")), "candidates"
-    )
-    pieces = known.join(candidates.hint("shuffle_hash"), "doc_id").mapInPandas(
-        _cut(length), "anchor long, piece binary, doc_id long, start long"
-    )
+    copies = _later_copies(known, length)
+    distinct = known.join(copies, "doc_id", "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(distinct, length))
+    pieces = distinct.mapInPandas(_cut(length, shared), "anchor long, piece binary, doc_id long, start long")
     first = F.min(F.struct("doc_id", "start")).alias("at")
     merged = materialize(pieces.groupBy("anchor", "piece").agg(first), "pieces")
 
@@ -272,8 +329,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .agg(F.min("at").alias("at"))
         .select(F.xxhash64("piece").alias("anchor"), "piece", "at")
     )
-    dealt = materialize(marked.where("n is null").select("anchor", "piece", "at").union(windows), "dealt")
-    total = dealt.agg(F.sum(F.length("piece") + 1)).first()[0] or 0
+    dealt = marked.where("n is null").select("anchor", "piece", "at").union(windows)
+    total = merged.agg(F.sum(F.length("piece") + 1)).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(total // BUCKET_BYTES + 1))
     firsts = (
         dealt.select(bucket.alias("bucket"), "piece", "at.doc_id", "at.start")
@@ -282,7 +339,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("run").alias("firsts"))
     )
-    spans = materialize(candidates.join(firsts, "doc_id", "left"), "spans")
-    return texts.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInPandas(
-        _left_over(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    spans = firsts.withColumn("copy", F.lit(False)).unionByName(
+        copies.select("doc_id", F.lit(None).cast("array<long>").alias("firsts"), F.lit(True).alias("copy"))
+    )
+    return texts.join(materialize(spans, "spans").hint("shuffle_hash"), "doc_id", "left").mapInPandas(
+        _left_over(length, shared), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
