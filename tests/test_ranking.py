@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import exact_ntile, global_rank, number_within_groups
+from tillroll.operators.ranking import exact_ntile, global_rank
 
 
 @pytest.mark.parametrize("n", [1, 3, 5, 7, 12, 103])
@@ -28,17 +28,17 @@ def test_global_rank_is_a_permutation_in_order(spark):
     assert {r.n for r in ranked} == {500}
 
 
-def test_numbering_hot_groups_matches_row_number(spark):
-    rng = random.Random(3)
-    rows = [("hot", rng.randint(0, 50), i) for i in range(400)]
-    rows += [(f"k{i % 9}", rng.randint(0, 5), i) for i in range(90)]
-    df = spark.createDataFrame(rows, "g string, v long, id long")
-    order = [F.col("v"), F.col("id")]
-    ref = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    split = number_within_groups(df, ["g"], order, "rn", hot=[("hot",)], num_partitions=6)
-    assert sorted(split.collect()) == sorted(ref.collect())
-    plain = number_within_groups(df, ["g"], order, "rn", hot=[])
-    assert sorted(plain.collect()) == sorted(ref.collect())
+def test_rank_holds_when_range_boundaries_are_badly_sampled(spark):
+    sampled = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(sampled, "1")
+    try:
+        df = spark.range(3000).select("id", (F.col("id") * 7919 % 501).alias("v"), F.lit("other").alias("extra"))
+        order = [F.col("v"), F.col("id")]
+        ours = exact_ntile(df, order, 5, "bucket", num_partitions=16)
+        plain = df.withColumn("bucket", F.ntile(5).over(Window.orderBy(*order)))
+        assert sorted(ours.collect()) == sorted(plain.collect())
+    finally:
+        spark.conf.unset(sampled)
 
 
 def test_rank_ignores_input_partitioning(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +80,8 @@ def count_where(cond: Column) -> Column:
 def within_penny(a: Column, b: Column) -> Column:
     """True when two money totals differ by at most one penny (a gap of 0.01 passes)."""
     return F.abs(a - b) <= F.lit(PENNY)
+
+
+def timestamp(value: str | dt.datetime) -> Column:
+    """A timestamp without a zone, whatever the zones of the session and of the driver's machine."""
+    return F.lit(value if isinstance(value, str) else value.isoformat(" ")).cast("timestamp_ntz")

@@ -7,16 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import month_start, sum_or_zero
+from tillroll.functions.columns import month_start, sum_or_zero, timestamp
 from tillroll.schemas import SOURCE_COLUMNS
 
 LATE_AFTER_HOURS = 36
 
 
-def _mark(mark: str | dt.datetime | None):
-    return dt.datetime.fromisoformat(mark) if isinstance(mark, str) else mark
-
-
 def load_audit(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per load stamp: lines, invoices, event-date span, late lines and guest lines."""
     late = F.col("_loaded_at") > F.col("invoice_date") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
@@ -39,7 +35,7 @@ def load_audit(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> Data
 
 def late_arrivals(raw: DataFrame, mark: str | dt.datetime = "2011-06-01 00:00:00") -> DataFrame:
     """Lines loaded after ``mark`` grouped by the event month they belong to, with delays."""
-    after = raw.where(F.col("_loaded_at") > F.lit(_mark(mark)))
+    after = raw.where(F.col("_loaded_at") > timestamp(mark))
     delay = F.datediff(F.to_date("_loaded_at"), F.to_date("invoice_date"))
     per_invoice = after.groupBy(month_start(F.to_date("invoice_date")).alias("event_month"), "invoice_id").agg(
         F.count(F.lit(1)).alias("_lines"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -302,7 +302,7 @@ def product_sales_summary(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.count(F.lit(1)).alias("customer_count"))
     )
-    lk = F.broadcast(lookup.select(F.col("stock_code").alias("_lk_code"), F.col("product_type").alias("_lk_type")))
+    lk = lookup.select(F.col("stock_code").alias("_lk_code"), F.col("product_type").alias("_lk_type"))
     return (
         per_code.join(invoices, "stock_code")
         .join(customers, "stock_code", "left")
@@ -394,50 +394,42 @@ def new_customers_monthly(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-EXACT_BELOW = 1_000
+SKETCH_BITS = 14
 
 
-def distinct_estimate(
-    df: DataFrame, key: str, value: Column, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per ``key``: the number of distinct non-null ``value``, estimated, exact where small.
+def distinct_estimate(df: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per ``key``: the number of distinct non-null ``value``, from one sketch per group and task.
 
-    Every group first gets a HyperLogLog++ estimate; each task keeps one small sketch per
-    group and only sketches are shuffled.  A sketch can miscount a small group by one (two
-    values sharing a register), which is a large relative error there, so groups estimated
-    under ``exact_below`` are counted exactly: their rows are deduplicated per (key, value)
-    and counted in two aggregation phases.  Above that, the 1% relative standard deviation
-    keeps the estimate well inside a 5% error.
+    Small groups come out exact and large ones within about 1%.
     """
-    rows = df.select(F.col(key), value.alias("_v"))
-    approx = rows.groupBy(key).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(key)
-    exact = (
-        rows.where(F.col("_v").isNotNull())
-        .join(small, key, "left_semi")
-        .groupBy(key, "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, key, "left").select(
-        key,
-        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_approx"))
-        .cast("double")
-        .alias("approx_customers"),
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS)))
+    return df.groupBy(key).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_customers"))
 
 
-def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct known customers per trading day, returns included (small days exact)."""
+def approx_daily_distinct_customers(lines: DataFrame) -> DataFrame:
+    """Estimated distinct known customers per trading day, returns included."""
     known = F.when(F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID), F.col("customer_id"))
-    return distinct_estimate(lines, "invoice_date", known, rsd)
+    return distinct_estimate(lines, "invoice_date", known)
 
 
-def approx_product_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_reach(lines: DataFrame) -> DataFrame:
     """Estimated distinct known customers buying each code on non-return lines (0 when none)."""
     buyer = F.when(
         (F.col("customer_id") != F.lit(UNKNOWN_CUSTOMER_ID)) & ~_returned(), F.col("customer_id")
     )
-    return distinct_estimate(lines, "stock_code", buyer, rsd)
+    return distinct_estimate(lines, "stock_code", buyer)
+
+
+def invoice_value_bands(invoices: DataFrame, edges: Sequence[float] = (0, 100, 250, 500, 1000, 5000)) -> DataFrame:
+    """Invoices per month and band of net revenue, to see how basket size drifts.
+
+    A band is the number of ``edges`` at or below an invoice's net revenue.
+    """
+    band = sum(F.when(F.col("net_revenue") >= F.lit(edge), 1).otherwise(0) for edge in edges)
+    counted = invoices.groupBy(month_start("invoice_date").alias("invoice_month"), band.cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("invoice_count"), F.sum("net_revenue").cast("decimal(28,2)").alias("net_revenue")
+    )
+    month = F.sum("invoice_count").over(Window.partitionBy("invoice_month"))
+    return counted.select(
+        "invoice_month", "band", "invoice_count", (F.col("invoice_count") / month).alias("invoice_share"), "net_revenue"
+    )

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import normalise_code, within_penny
+from tillroll.functions.columns import normalise_code, within_penny, timestamp
 from tillroll.schemas import (
     LOOKUP_PRODUCT_TYPES,
     MONEY_SUM,
@@ -272,9 +272,8 @@ def check_detail_grain(detail: DataFrame) -> DataFrame:
 def source_freshness(raw: DataFrame, now: str | dt.datetime = "2011-12-02 12:00:00",
                      warn_after_hours: float = FRESHNESS_HOURS) -> DataFrame:
     """One status row: newest load stamp, its age in hours at ``now``, and pass or warn."""
-    now_ts = dt.datetime.fromisoformat(now) if isinstance(now, str) else now
     newest = raw.agg(F.max("_loaded_at").alias("max_loaded_at"))
-    age = (F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.lit(now_ts)) / F.lit(3600.0)).cast("double")
+    age = (F.timestamp_diff("SECOND", F.col("max_loaded_at"), timestamp(now)) / F.lit(3600.0)).cast("double")
     return newest.select(
         "max_loaded_at",
         age.alias("age_hours"),
@@ -347,7 +346,7 @@ FACT_RULES = ["type_outside_list", "return_mismatch", "merchandise_flag", "amoun
 
 def check_fact_rules(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Five rule rows: fact rows breaking the type, return, flag, amount or guest rules."""
-    lk = F.broadcast(lookup.select(F.col("stock_code").alias("_lk")).distinct())
+    lk = lookup.select(F.col("stock_code").alias("_lk")).distinct()
     joined = lines.join(lk, F.col("stock_code") == F.col("_lk"), "left")
     ttype = F.col("transaction_type")
     starts_c = F.coalesce(F.col("invoice_id").startswith("C"), F.lit(False))

@@ -1,17 +1,13 @@
-"""Exact global ranks and row numbers that never funnel a whole table or group into one task.
+"""Exact ranks over a whole frame that never funnel it into one task.
 
-``F.ntile(k).over(Window.orderBy(...))`` and a window partitioned by a hot key
-both run in a single task.  Here a global rank comes from range partitioning:
-rows are range-partitioned on the full ordering key, sorted inside each
-partition, and a row's rank is its position in the partition plus the sizes of
-all earlier partitions.  The partition-size table has one row per partition,
-so it is broadcast with a proven bound.
+``F.ntile(k).over(Window.orderBy(...))`` runs in a single task.  Here rows are
+range-partitioned on the full ordering key, sorted inside each partition and stored
+with their positions; a row's rank is its position plus the sizes of all earlier
+partitions.  Sizes and positions come from the same stored rows, because a second
+range exchange could draw its boundaries elsewhere.
 
-The range exchange uses an explicit partition count, which adaptive execution
-never coalesces, so partition ids stay stable between the branch that counts
-partition sizes and the branch that reads positions; both read the same
-exchange.  Rows tied on the whole ordering key are interchangeable, so the
-result does not depend on how ties are broken inside a partition.
+Rows tied on the whole ordering key are interchangeable, so the result does not depend
+on how ties are broken inside a partition.
 """
 
 from __future__ import annotations
@@ -21,14 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
-
+from tillroll.session import materialize
 
-def _range_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    conf = df.sparkSession.conf
-    return int(conf.get("spark.sql.shuffle.partitions", "200"))
+_POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
 def global_rank(
@@ -43,26 +34,26 @@ def global_rank(
     ``order`` must end in a tie-break that makes rows unique, or rows tied on all
     of it must be interchangeable.
     """
-    n_parts = _range_partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    placed = materialize(
+        df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), _POS_BITS))
-    )
+        .withColumn("_place", F.monotonically_increasing_id()),
+        "ranked",
+    ).withColumn("_part", F.shiftright("_place", _POS_BITS))
     # One row per partition: a proven bound on what is broadcast.
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_pid",
+        "_part",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(rank_col, F.col("_offset") + pos)
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    out = placed.join(F.broadcast(offsets), "_part").withColumn(rank_col, F.col("_offset") + position)
     if total_col:
         out = out.withColumnRenamed("_total", total_col)
-    return out.drop("_mid", "_pid", "_offset", "_total")
+    return out.drop("_place", "_part", "_offset", "_total")
 
 
 def ntile_from_rank(rank: Column, n: Column, k: int) -> Column:
@@ -79,95 +70,11 @@ def ntile_from_rank(rank: Column, n: Column, k: int) -> Column:
     return F.when(rank < cut, head).otherwise(tail).cast("int")
 
 
-SINGLE_TASK_ROWS = 200_000
-
-
 def exact_ntile(
-    df: DataFrame,
-    order: Sequence[Column],
-    k: int,
-    out_col: str,
-    num_partitions: int | None = None,
-    rows: int | None = None,
+    df: DataFrame, order: Sequence[Column], k: int, out_col: str, num_partitions: int | None = None
 ) -> DataFrame:
-    """Add ``out_col`` = ntile(k) over ``order`` across the whole frame.
-
-    When the caller passes the frame's row count ``rows`` and it is at most
-    ``SINGLE_TASK_ROWS``, one sorted window in a single task is the cheapest plan and its
-    size is proven; otherwise (or when the count is unknown) the rank is computed
-    distributed.
-    """
-    if rows is not None and rows <= SINGLE_TASK_ROWS:
-        return df.withColumn(out_col, F.ntile(k).over(Window.orderBy(*order)).cast("int"))
+    """Add ``out_col`` = ntile(k) over ``order`` across the whole frame."""
     ranked = global_rank(df, order, "_ntile_rank", "_ntile_n", num_partitions)
     return ranked.withColumn(
         out_col, ntile_from_rank(F.col("_ntile_rank"), F.col("_ntile_n"), k)
     ).drop("_ntile_rank", "_ntile_n")
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = 2_000_000,
-    max_keys: int = 10_000,
-    sample_hits: int = 64,
-) -> list[tuple]:
-    """Keys that probably hold more than about ``hot_rows`` rows, found from a sample.
-
-    Runs one sampling job and returns at most ``max_keys`` keys (a top-k on sampled
-    frequency) to the driver, so the list is small by construction.  Which keys are called
-    hot only decides how rows are processed, never what the result is.
-    """
-    fraction = min(1.0, sample_hits / float(hot_rows))
-    rows = (
-        df.select(*keys)
-        .sample(withReplacement=False, fraction=fraction, seed=17)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") >= F.lit(max(sample_hits // 2, 1)))
-        .orderBy(F.col("_hits").desc())
-        .limit(max_keys)
-        .select(*keys)
-        .collect()
-    )
-    return [tuple(r) for r in rows]
-
-
-def number_within_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    out_col: str,
-    hot: Sequence[tuple] | None = None,
-    hot_rows: int = 2_000_000,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out_col`` = row_number() over (partition by keys order by ``order``), skew-safe.
-
-    Ordinary groups use a window partitioned by the keys.  Hot groups (``hot``, or found
-    by :func:`hot_keys` when not given) are numbered by a global range-partitioned rank
-    instead, so one huge group is spread over many tasks; each hot group's first rank
-    comes from a per-group minimum over the hot groups only.
-    """
-    if hot is None:
-        hot = hot_keys(df, keys, hot_rows=hot_rows)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    if not hot:
-        return df.withColumn(out_col, F.row_number().over(w))
-
-    spark = df.sparkSession
-    key_schema = df.select(*keys).schema
-    # At most max_keys rows: a proven bound on what is broadcast.
-    hot_df = F.broadcast(spark.createDataFrame([list(k) for k in hot], key_schema))
-    cold = df.join(hot_df, list(keys), "left_anti").withColumn(out_col, F.row_number().over(w))
-    hot_rows_df = df.join(hot_df, list(keys), "left_semi")
-
-    key_cols = [F.col(k) for k in keys]
-    ranked = global_rank(hot_rows_df, key_cols + list(order), "_grank", None, num_partitions)
-    starts = ranked.groupBy(*keys).agg(F.min("_grank").alias("_gstart"))
-    warm = (
-        ranked.join(F.broadcast(starts), list(keys))
-        .withColumn(out_col, (F.col("_grank") - F.col("_gstart") + 1).cast("int"))
-        .drop("_grank", "_gstart")
-    )
-    return cold.unionByName(warm.select(*cold.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero
-from tillroll.operators.ranking import SINGLE_TASK_ROWS, exact_ntile
+from tillroll.operators.ranking import exact_ntile
 from tillroll.session import materialize
 from tillroll.schemas import RETURN, UNKNOWN_CUSTOMER_ID
 
@@ -69,23 +69,14 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 def score_customers(values: DataFrame, k: int = 5) -> DataFrame:
     """Exact k-quantile scores: recency descending, frequency and monetary ascending, ties by id.
 
-    The one-row-per-customer values are first stored as a table in the cluster's shared
-    folder, so the scores never re-run the aggregation over the lines; their row count
-    then decides between one sorted window (a bounded population) and the distributed
-    rank.  With the distributed rank, each score's input is stored too, because range
-    partitioning samples its input before shuffling it.
+    The one-row-per-customer values are first stored, because range partitioning samples
+    its input before shuffling it and would otherwise aggregate the lines again.
     """
     cid = F.col("customer_id")
     scored = materialize(values, "rfm-values")
-    n = scored.count()
-    distributed = n > SINGLE_TASK_ROWS
-    scored = exact_ntile(scored, [F.col("recency").desc(), cid], k, "r_score", rows=n)
-    if distributed:
-        scored = materialize(scored, "rfm-r")
-    scored = exact_ntile(scored, [F.col("frequency"), cid], k, "f_score", rows=n)
-    if distributed:
-        scored = materialize(scored, "rfm-f")
-    scored = exact_ntile(scored, [F.col("monetary"), cid], k, "m_score", rows=n)
+    scored = exact_ntile(scored, [F.col("recency").desc(), cid], k, "r_score")
+    scored = exact_ntile(scored, [F.col("frequency"), cid], k, "f_score")
+    scored = exact_ntile(scored, [F.col("monetary"), cid], k, "m_score")
     return scored.withColumn(
         "rfm_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"))
     ).select(*RFM_COLUMNS)
@@ -106,7 +97,7 @@ def mart_customer_rfm_as_of(lines: DataFrame, as_of: str | dt.date = "2011-06-30
 def monetary_quintiles(lines: DataFrame, k: int = 5) -> DataFrame:
     """Exact global k-quantile bucket of each known customer's monetary value."""
     values = materialize(customer_values(lines, F.current_date()).select("customer_id", "monetary"), "monetary")
-    return exact_ntile(values, [F.col("monetary"), F.col("customer_id")], k, "bucket", rows=values.count())
+    return exact_ntile(values, [F.col("monetary"), F.col("customer_id")], k, "bucket")
 
 
 def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
@@ -137,18 +128,17 @@ def check_rfm_consistency(rfm: DataFrame, k: int = 5) -> DataFrame:
             F.array(*[F.struct(F.lit(s).alias("score"), F.col(s).alias("bucket")) for s in scores])
         ).alias("_s")
     ).groupBy("_s.score", "_s.bucket").agg(F.count(F.lit(1)).alias("_n"))
-    per_score = sizes.groupBy("score").agg(
-        F.max("_n").alias("_hi"),
-        F.min("_n").alias("_lo"),
-        F.sort_array(F.collect_list(F.struct("bucket", "_n"))).alias("_seq"),
+    per_score = sizes.where("bucket is not null").groupBy("score").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "_n"))).alias("_held")
     )
-    grows = F.exists(
-        F.sequence(F.lit(1), F.greatest(F.size("_seq") - 1, F.lit(1))),
-        lambda i: (F.size("_seq") > i) & (F.element_at("_seq", i + 1)["_n"] > F.element_at("_seq", i)["_n"]),
+    every = F.transform(
+        F.sequence(F.lit(1), F.lit(k)), lambda b: F.coalesce(F.try_element_at("_held", b), F.lit(0).cast("long"))
     )
-    bucket_rule = per_score.agg(
-        F.count(F.when(((F.col("_hi") - F.col("_lo")) > 1) | grows, F.lit(1))).alias("bucket_sizes")
+    counted = per_score.select(every.alias("_sizes"))
+    uneven = (F.array_max("_sizes") - F.array_min("_sizes") > 1) | (
+        F.col("_sizes") != F.sort_array("_sizes", asc=False)
     )
+    bucket_rule = counted.agg(F.count(F.when(uneven, F.lit(1))).alias("bucket_sizes"))
     row_rules_long = row_rules.select(
         F.explode(
             F.array(

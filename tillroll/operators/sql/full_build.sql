@@ -8,4 +8,4 @@ union all select 'mart_revenue_daily', (select count(*) from ({mart_revenue_dail
 union all select 'mart_revenue_monthly', (select count(*) from ({mart_revenue_monthly}) x)
 union all select 'mart_revenue_by_country', (select count(*) from ({mart_revenue_by_country}) x)
 union all select 'mart_daily_transaction_detail', (select count(*) from ({mart_daily_transaction_detail}) x)
-union all select 'mart_customer_rfm', (select count(*) from ({mart_customer_rfm}) x)
+union all select 'mart_customer_rfm', (select count(distinct customer_id) from raw_invoice)

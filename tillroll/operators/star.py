@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -16,7 +16,6 @@ from tillroll.functions.columns import (
     normalise_code,
     sum_or_zero,
 )
-from tillroll.operators.ranking import number_within_groups
 from tillroll.schemas import (
     ADJUSTMENT,
     MERCHANDISE,
@@ -76,13 +75,8 @@ def stg_invoices(raw: DataFrame) -> DataFrame:
 
 
 def _lookup_side(lookup: DataFrame) -> DataFrame:
-    """The lookup as the small side of a join; callers pass a validated, size-checked lookup."""
-    return F.broadcast(
-        lookup.select(
-            F.col("stock_code").alias("_lk_code"),
-            F.col("product_type").alias("_lk_type"),
-        )
-    )
+    """The lookup under names that no line column has.  Spark broadcasts it if its size allows."""
+    return lookup.select(F.col("stock_code").alias("_lk_code"), F.col("product_type").alias("_lk_type"))
 
 
 def classify_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -114,20 +108,19 @@ def classify_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(classified: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def number_lines(classified: DataFrame, *versions: str) -> DataFrame:
     """Add ``line_number`` 1..n inside each invoice in ``LINE_ORDER``.
 
-    ``hot`` lists invoices known to be huge; when not given, a sample finds them.
+    An invoice's size does not grow with the table, so a plain window is enough.  Columns
+    named in ``versions`` tell apart versions of an invoice, each numbered on its own.
     """
-    numbered = number_within_groups(
-        classified, ["invoice_id"], [F.col(c) for c in LINE_ORDER], "line_number", hot=hot
-    )
-    return numbered.select(*FACT_COLUMNS)
+    inside = Window.partitionBy("invoice_id", *versions).orderBy(*LINE_ORDER)
+    return classified.withColumn("line_number", F.row_number().over(inside)).select(*FACT_COLUMNS, *versions)
 
 
-def fct_invoice_lines(stg: DataFrame, lookup: DataFrame, hot: list[tuple] | None = None) -> DataFrame:
+def fct_invoice_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
     """Atomic line fact: classify every staged line and number the lines of each invoice."""
-    return number_lines(classify_lines(stg, lookup), hot)
+    return number_lines(classify_lines(stg, lookup))
 
 
 def fct_invoices(lines: DataFrame) -> DataFrame:

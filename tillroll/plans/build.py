@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import marts, quality, rfm, star
 from tillroll.operators.quality import Models
-from tillroll.schemas import RAW_COLUMNS
+from tillroll.schemas import MONTH_PARTITION, RAW_COLUMNS
 from tillroll.session import new_workspace
 from tillroll.sources.tables import read_by_month, read_lookup, read_raw, write_by_month
 
@@ -125,7 +125,7 @@ def build_all(
     models, paths = store_models(raw, lookup, folder)
     for name in MODEL_NAMES:
         # Each stored model is also published as a view of the session, for SQL users.
-        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
+        spark.read.parquet(paths[name]).drop(MONTH_PARTITION).createOrReplaceTempView(name)
     report = quality.quality_report(models, now)
     report.write.mode("overwrite").parquet(f"{folder}/_quality_report")
     report_rows = spark.read.parquet(f"{folder}/_quality_report").collect()

@@ -187,3 +187,8 @@ def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.approx_product_reach(classified(spark, tables_dir))
+
+
+def invoice_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per net-revenue band and month."""
+    return marts.invoice_value_bands(star.fct_invoices(line_fact(spark, tables_dir)))

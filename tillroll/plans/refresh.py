@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import timestamp
 from tillroll.operators import incremental, star
 from tillroll.session import materialize, new_workspace
-from tillroll.operators.ranking import hot_keys
-from tillroll.sources.fact_table import FACT_SCHEMA, FactTable, upsert_by_line_key
+from tillroll.sources.fact_table import FactTable, upsert_by_line_key
 from tillroll.sources.tables import read_lookup, read_raw
 
 START_MARK = dt.datetime(2011, 6, 1)
@@ -26,7 +26,7 @@ def started_fact(spark: SparkSession, tables_dir: str, name: str) -> tuple[FactT
     raw = read_raw(spark, tables_dir)
     lookup = read_lookup(spark, tables_dir)
     table = FactTable(spark, new_workspace(spark, name))
-    table.build(raw.where(F.col("_loaded_at") <= F.lit(START_MARK)), lookup)
+    table.build(raw.where(F.col("_loaded_at") <= timestamp(START_MARK)), lookup)
     return table, raw, lookup
 
 
@@ -51,41 +51,14 @@ def refresh_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = read_raw(spark, tables_dir)
     lookup = read_lookup(spark, tables_dir)
     stg = star.stg_invoices(raw)
-    start_raw = raw.where(F.col("_loaded_at") <= F.lit(START_MARK))
+    start_raw = raw.where(F.col("_loaded_at") <= timestamp(START_MARK))
     start = star.fct_invoice_lines(star.stg_invoices(start_raw), lookup)
     mark = start_raw.agg(F.max("_loaded_at")).first()[0]
     refreshed = incremental.line_key_refresh(raw, lookup, start, mark)
     return incremental.refresh_consistency_check(refreshed, star.fct_invoice_lines(stg, lookup))
 
 
-def replay_loads(raw: DataFrame, lookup: DataFrame, rounds_per_pass: int = 32) -> DataFrame:
-    """Refresh an initially empty fact once per load stamp, in stamp order.
-
-    Round r takes the rows stamped s_r as its only new rows and rebuilds the invoices they
-    touch from every row stamped up to s_r.  Because a rebuild always reads all of an
-    invoice's landed rows, applying rounds r..r+k one after another gives exactly the
-    fact of one refresh whose new rows are those of all k+1 rounds.  Rounds are therefore
-    applied ``rounds_per_pass`` at a time (1 applies them singly), each pass reading only
-    the rows up to its last stamp, and the fact is stored in the cluster's shared folder
-    after every pass so its lineage stays short.  Load stamps are one per load run,
-    so their list is small.
-    """
-    spark = raw.sparkSession
-    stamps = [r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
-    # Huge invoices are found once over all rows and numbered the skew-safe way in every pass.
-    hot = hot_keys(raw, ["invoice_id"])
-    fact = spark.createDataFrame([], FACT_SCHEMA)
-    previous = None
-    for start in range(0, len(stamps), max(rounds_per_pass, 1)):
-        rounds = stamps[start:start + max(rounds_per_pass, 1)]
-        last = F.lit(rounds[-1])
-        landed = raw.where(F.col("_loaded_at") <= last)
-        new_rows = landed if previous is None else landed.where(F.col("_loaded_at") > F.lit(previous))
-        fact = materialize(incremental.refresh_lines(fact, landed, lookup, new_rows, hot=hot), "replay")
-        previous = rounds[-1]
-    return fact
-
-
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh from empty once per load stamp; ends equal to a full rebuild."""
-    return replay_loads(read_raw(spark, tables_dir), read_lookup(spark, tables_dir))
+    versions = incremental.invoice_versions(read_raw(spark, tables_dir), read_lookup(spark, tables_dir))
+    return incremental.fact_after(materialize(versions, "replay"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import RAW_SCHEMA, WORKBOOK_SCHEMA
 from tillroll.session import new_workspace
-from tillroll.sources.tables import read_lookup
+from tillroll.sources.tables import read_lookup, table_path
 from tillroll.streaming import landed_stream, workbook_stream
 
 
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_stream.read_stream(spark, tables_dir, RAW_SCHEMA, "raw_invoice.parquet")
+    """The landed lines as a stream.  The pattern matches a table kept as one file or as a folder."""
+    return landed_stream.read_stream(spark, table_path(tables_dir, "raw_invoice") + "*", RAW_SCHEMA)
 
 
 def stream_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,5 +36,5 @@ def stream_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_workspace(spark, "stream_raw_ingest")
-    stream = landed_stream.read_stream(spark, tables_dir, WORKBOOK_SCHEMA, "workbook_rows.parquet")
+    stream = landed_stream.read_stream(spark, table_path(tables_dir, "workbook_rows") + "*", WORKBOOK_SCHEMA)
     return workbook_stream.stream_raw_ingest(stream, folder, f"{folder}/_checkpoint")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.columns import timestamp
 from tillroll.schemas import MONTH_PARTITION, RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.tables import clear_month, read_by_month, with_month, write_by_month
 from tillroll.sources.workbook import conform_rows, quarantined_rows
@@ -27,10 +28,6 @@ def _raw_cluster() -> list:
     return [F.to_date("invoice_date"), F.col("invoice_id"), F.col("stock_code")]
 
 
-def _ts(value: str | dt.datetime) -> dt.datetime:
-    return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
-
-
 def _day(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
@@ -73,7 +70,7 @@ def stamp(rows: DataFrame, stamp_at: str | dt.datetime) -> DataFrame:
     """Landed-line rows of conformed sheet rows, all stamped with one load time."""
     return rows.select(
         *[c for c in RAW_COLUMNS if c != "_loaded_at"],
-        F.lit(_ts(stamp_at)).cast("timestamp_ntz").alias("_loaded_at"),
+        timestamp(stamp_at).alias("_loaded_at"),
     )
 
 

@@ -56,12 +56,8 @@ def lookup_problems(lookup: DataFrame) -> dict[str, int]:
     }
 
 
-def validated_lookup(lookup: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """The lookup with its declared schema, after checking not-null, uniqueness and types.
-
-    The row count is checked against ``max_rows`` here, which is what makes the lookup
-    safe to broadcast into every classification join.
-    """
+def validated_lookup(lookup: DataFrame) -> DataFrame:
+    """The lookup with its declared schema, after checking not-null, uniqueness and types."""
     typed = lookup.select(
         F.col("stock_code").cast("string").alias("stock_code"),
         F.col("product_type").cast("string").alias("product_type"),
@@ -70,8 +66,6 @@ def validated_lookup(lookup: DataFrame, max_rows: int = 100_000) -> DataFrame:
     bad = {k: v for k, v in problems.items() if k != "rows" and v}
     if bad:
         raise InvalidLookup(f"stock code lookup rejected: {bad}")
-    if problems["rows"] > max_rows:
-        raise InvalidLookup(f"stock code lookup has {problems['rows']} rows, above {max_rows}")
     return typed
 
 
@@ -118,10 +112,8 @@ def write_by_month(
     """
     cluster = [F.col(MONTH_PARTITION)] + [F.col(c) if isinstance(c, str) else c for c in cluster_by]
     out = with_month(df, date_col).hint("rebalance", MONTH_PARTITION).sortWithinPartitions(*cluster)
-    writer = out.write.mode(mode).partitionBy(MONTH_PARTITION)
-    if only_present_months:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    replaced = "dynamic" if only_present_months else "static"
+    out.write.mode(mode).partitionBy(MONTH_PARTITION).option("partitionOverwriteMode", replaced).parquet(path)
 
 
 def clear_month(spark: SparkSession, path: str, month: int, schema: T.StructType) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import yyyymm
+from tillroll.functions.columns import timestamp, yyyymm
 from tillroll.schemas import MONTH_PARTITION, RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.workbook import conform_rows, quarantined_rows
 from tillroll.streaming.landed_stream import run_until_caught_up
@@ -68,7 +68,7 @@ def stream_raw_ingest(stream: DataFrame, target: str, checkpoint: str, clock=Non
         quarantined_rows(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
         (
             conform_rows(batch)
-            .withColumn("_loaded_at", F.lit(stamp).cast("timestamp_ntz"))
+            .withColumn("_loaded_at", timestamp(stamp))
             .withColumn(MONTH_PARTITION, yyyymm(F.to_date("invoice_date")))
             .write.mode("overwrite")
             .partitionBy(MONTH_PARTITION)
