@@ -161,26 +161,27 @@ def same_prefix(transform: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def first_windows(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """For each text, the runs (start, windows) of windows that no earlier place holds."""
+def first_windows(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that no earlier place holds: text number, first window, number of windows."""
     sizes = np.array([len(t) + 1 for t in texts])
     joined = np.frombuffer(b"".join(t + bytes([GAP]) for t in texts), np.uint8)
     order = suffix_order(joined, length)
     twins = same_prefix(joined[order - 1], length)
     group = np.ones(len(order), np.int64)
     group[twins] = 0
-    starts = np.flatnonzero(group)
-    earliest = np.minimum.reduceat(order, starts)
-    first = np.zeros(len(joined), bool)
-    first[earliest] = True
+    earliest = np.minimum.reduceat(order, np.flatnonzero(group))
+    first = np.zeros(len(joined) + 2, np.int8)
+    first[earliest + 1] = 1
     ends = np.cumsum(sizes)
-    out = []
-    for begin, end in zip(ends - sizes, ends, strict=True):
-        flags = np.zeros(end - begin - length + 2, np.int8)
-        flags[1:-1] = first[begin : end - length]
-        edges = np.flatnonzero(np.diff(flags))
-        out.append(list(zip(edges[::2].tolist(), (edges[1::2] - edges[::2]).tolist(), strict=True)))
-    return out
+    # The last places of each text hold no whole window, so no run reaches the next text.
+    short = np.zeros(len(joined) + 1, np.int64)
+    np.add.at(short, ends - length, 1)
+    np.add.at(short, ends, -1)
+    first[1:-1][np.cumsum(short[:-1]) > 0] = 0
+    edges = np.flatnonzero(np.diff(first))
+    starts, stops = edges[::2], edges[1::2]
+    text = np.searchsorted(ends, starts, side="right")
+    return text, starts - (ends - sizes)[text], stops - starts
 
 
 def uncovered(size: int, start: np.ndarray, count: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
@@ -254,13 +255,9 @@ def _expanded(length: int):
 
     def expanded(bucket: pd.DataFrame) -> pd.DataFrame:
         ordered = bucket.sort_values(["doc_id", "start"])
-        found = first_windows(ordered["piece"].tolist(), length)
-        rows = [
-            (doc_id, (start + offset << _RUN_BITS) + count)
-            for doc_id, start, kept in zip(ordered["doc_id"], ordered["start"], found, strict=True)
-            for offset, count in kept
-        ]
-        return pd.DataFrame(rows, columns=["doc_id", "run"])
+        text, offset, count = first_windows(ordered["piece"].tolist(), length)
+        start = ordered["start"].to_numpy()[text] + offset
+        return pd.DataFrame({"doc_id": ordered["doc_id"].to_numpy()[text], "run": (start << _RUN_BITS) + count})
 
     return expanded
 
