@@ -9,7 +9,8 @@ done, after one or two steps for most texts.
 Documents with equal sets are compared once.  Documents that share a band are candidates:
 each meets the smallest document of its bucket first, and only buckets that then still hold
 several components are compared further.  One bit of each slot shows which candidates are
-too far apart to fetch their sets.  Every link is confirmed on the full sets, so no
+too far apart to fetch their sets, and so does what each shares with the smallest document
+of the bucket (see ``_could_share``).  Every link is confirmed on the full sets, so no
 false link survives; a pair at the threshold is missed with a chance of about
 ``(1 - threshold**ROWS)**BANDS``, less than one in a hundred thousand.
 
@@ -39,6 +40,8 @@ SLOTS = BANDS * ROWS
 _HALF = SLOTS // 2
 REMEMBERED_WORDS = 500_000
 _SHINGLES_AT_ONCE = 300_000
+#: Integers of 64 bits in the map of the shingles that a document does not share with a head.
+_MAP_WORDS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RANK_BITS = np.uint64(56)
 
@@ -177,6 +180,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").where(100 * shared >= percent * united).select("a", "b")
 
 
+def _with_outline(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds ``outline``: how many shingles a member shares with its head, how many not, and a map of those.
+
+    Each shingle outside the head's set puts one bit in the map, at a place its hash gives.
+    """
+    head_sets = sets.select(F.col("doc_id").alias("head_id"), F.col("shingles").alias("in_head"))
+    own_sets = sets.select(F.col("doc_id").alias("member_id"), F.col("shingles").alias("in_member"))
+
+    def map_word(number: int) -> Column:
+        here = F.filter("outside", lambda s: F.pmod(F.shiftright(s, 6), F.lit(_MAP_WORDS)) == number)
+
+        def with_bit(seen: Column, shingle: Column) -> Column:
+            place = shingle.bitwiseAND(F.lit(63)).cast("int")
+            return seen.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+        return F.aggregate(here, F.lit(0).cast("long"), with_bit)
+
+    outlines = (
+        members.select(F.col("head.id").alias("head_id"), F.col("member.id").alias("member_id"))
+        .distinct()
+        .join(head_sets, "head_id")
+        .join(own_sets, "member_id")
+        .select("head_id", "member_id", F.size("in_member").alias("n"), F.array_except("in_member", "in_head").alias("outside"))
+        .select(
+            "head_id",
+            "member_id",
+            F.struct(
+                (F.col("n") - F.size("outside")).alias("inside"),
+                F.size("outside").alias("outside"),
+                *[map_word(i).alias(f"map_{i}") for i in range(_MAP_WORDS)],
+            ).alias("outline"),
+        )
+    )
+    same_pair = (F.col("head.id") == F.col("head_id")) & (F.col("member.id") == F.col("member_id"))
+    return members.join(outlines, same_pair).drop("head_id", "member_id")
+
+
+def _could_share(a: str, b: str) -> Column:
+    """The most shingles that two members of one bucket can share, from their outlines.
+
+    Inside the head's set they share no more than the smaller part.  Outside it, each bit that
+    only one of them has stands for a shingle that the other lacks.
+    """
+
+    def outside(one: str, other: str) -> Column:
+        left = F.col(f"{one}.outside")
+        for i in range(_MAP_WORDS):
+            left -= F.bit_count(F.col(f"{one}.map_{i}").bitwiseAND(F.bitwise_not(f"{other}.map_{i}")))
+        return left
+
+    return F.least(f"{a}.inside", f"{b}.inside") + F.least(outside(a, b), outside(b, a))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -218,15 +274,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Buckets that still hold several components: their other pairs may link these.
     labelled = materialize(
         shared.join(components, F.col("member.id") == F.col("node"), "left").select(
-            "bucket", "member", F.coalesce("component", "member.id").alias("component")
+            "bucket", "head", "member", F.coalesce("component", "member.id").alias("component")
         ),
         "labelled",
     )
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = materialize(labelled.join(mixed.where("low < high").select("bucket"), "bucket"), "open-buckets")
-    left, right = open_members.toDF("bucket", "x", "of_x"), open_members.toDF("bucket", "y", "of_y")
+    open_members = labelled.join(mixed.where("low < high").select("bucket"), "bucket")
+    outlined = materialize(_with_outline(open_members, sets).drop("head"), "open-buckets")
+    left, right = outlined.toDF("bucket", "x", "of_x", "line_x"), outlined.toDF("bucket", "y", "of_y", "line_y")
+    could_share = _could_share("line_x", "line_y")
+    close_enough = 100 * could_share >= percent * (F.col("x.n") + F.col("y.n") - could_share)
+    across = (left["bucket"] == right["bucket"]) & (F.col("of_x") != F.col("of_y"))
     others = (
-        left.join(right, (left["bucket"] == right["bucket"]) & (F.col("of_x") != F.col("of_y")) & may_link("x", "y"))
+        left.join(right, across & may_link("x", "y") & close_enough)
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
