@@ -13,9 +13,11 @@ as separate documents; an empty table gives an empty result; other columns are i
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import TaskContext
@@ -32,14 +34,18 @@ SLACK = 1 / 32
 #: Pieces of up to this many tokens are never cut.
 SHORT = 32
 REMEMBERED_WORDS = 500_000
+_SIGNS = ".,;:!?&*#$%|"
+#: Up to here letters never merge with their neighbours when texts are normalised.
+_LAST_LATIN = "\u024f"
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes, worked out once per word.
 
     White space separates words in the tokenizer, so a text's ids are those of its words in
-    turn.  If the tokenizer also ignores case and parts words from commas and full stops,
-    such variants share one entry.  Emptied when full, so that memory stays bounded.
+    turn.  If the tokenizer also ignores case and parts words from the signs after them, such
+    variants share one entry, and words of Latin letters go straight to its vocabulary model.
+    Emptied when full, so that memory stays bounded.
     """
 
     def __init__(self, path: str):
@@ -47,17 +53,36 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.folds = self._ids(b"Word,") == self._ids(b"word") + self._ids(b",")
+        self.letters: dict[str, str | None] = {}
+        self.folds = self._ids("Word,&") == self._ids("word") + self._ids(",&")
+        self.spells = self.folds and self._spelled_ids("Éclair") == self._ids("Éclair")
 
-    def _ids(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+    def _ids(self, word: str) -> bytes:
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _letter(self, letter: str) -> str | None:
+        """How the vocabulary model spells a letter; None if the tokenizer takes it apart."""
+        if letter not in self.letters:
+            plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if self.tokenizer.pre_tokenizer else [(plain,)]
+            self.letters[letter] = parts[0][0] if len(parts) == 1 else None
+        return self.letters[letter]
+
+    def _spelled_ids(self, word: str) -> bytes | None:
+        spelled = [self._letter(letter) for letter in word]
+        return None if None in spelled else _packed([t.id for t in self.tokenizer.model.tokenize("".join(spelled))])
 
     def __missing__(self, word: bytes) -> bytes:
-        if self.folds and word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._ids(word)
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(_SIGNS) if self.folds else text
+        ids = None
+        if len(stem) < len(text) and stem[-1:].isalpha() and self._letter(stem[-1]):
+            end = len(word) - (len(text) - len(stem))
+            ids = self[word[:end]] + self[word[end:]]
+        elif self.spells and text.isalpha() and max(text) <= _LAST_LATIN:
+            ids = self._spelled_ids(text)
+        if ids is None:
+            ids = self._ids(text)
         if len(word) <= 64:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -68,6 +93,16 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text.lower() if self.folds else text).split()))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words met so far, kept for the next task of the same worker process."""
+    return WordIds(path)
+
+
 def bin_class(length: int, capacity: int = CAPACITY) -> int:
     """The class with the smallest places that hold ``length`` tokens."""
     return max(k for k in CLASSES if capacity // k >= length)
@@ -92,7 +127,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     """Tokenise whole texts and cut them.  ``worker`` and ``nth`` number each class's pieces per task."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, worker, seen = WordIds(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
+        words, worker, seen = word_ids(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, data in zip(batch["doc_id"], batch["data"], strict=True):
