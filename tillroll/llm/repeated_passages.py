@@ -110,26 +110,43 @@ def runs(texts: list[bytes], length: int) -> Runs:
     return Runs(*map(np.concatenate, zip(*parts, strict=True)))
 
 
+def _sorted_places(high: np.ndarray, low: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places ordered by (high, low), and which of them differ from the one before.
+
+    Both numbers and the place take ``bits`` bits.  If all fit one integer, sorting the integers
+    themselves is several times faster than sorting places by key.
+    """
+    step, places = np.uint64(bits), np.arange(len(high), dtype=np.uint64)
+    if 3 * bits <= 64:
+        packed = np.sort((((high << step) | low) << step) | places)
+        order = (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+        ranked = packed >> step
+    else:
+        key = (high << step) | low
+        order = np.argsort(key)
+        ranked = key[order]
+    differs = np.zeros(len(high), bool)
+    differs[1:] = ranked[1:] != ranked[:-1]
+    return order, differs
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Start of each suffix, ordered by at least its first ``depth`` bytes (the text is padded)."""
     size = len(text)
-    padded = np.concatenate([text, np.full(8, GAP, np.uint8)]).astype(np.uint64)
-    key = np.zeros(size, np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i : i + size]
-    known = 8
+    bits = max(16, (size + 1).bit_length())
+    padded = np.concatenate([text, np.full(4, GAP, np.uint8)]).astype(np.uint64)
+    pairs = (padded[:-1] << np.uint64(8)) | padded[1:]
+    high, low = pairs[:size], pairs[2 : size + 2]
+    known = 4
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(size, np.uint64)
-        steps = np.zeros(size, np.uint64)
-        steps[1:] = ranked[1:] != ranked[:-1]
-        rank[order] = np.cumsum(steps)
-        if known >= depth or int(steps.sum()) == size - 1:
+        order, differs = _sorted_places(high, low, bits)
+        ranks = np.cumsum(differs)
+        if known >= depth or ranks[-1] == size - 1:
             return order
-        after = np.zeros(size, np.uint64)
-        after[:-known] = rank[known:] + np.uint64(1)
-        key = (rank << np.uint64(32)) | after
+        high = np.empty(size, np.uint64)
+        high[order] = ranks
+        low = np.zeros(size, np.uint64)
+        low[:-known] = high[known:] + np.uint64(1)
         known *= 2
 
 
