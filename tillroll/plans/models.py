@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import marts, rfm, star
+from tillroll.operators import marts, purchases, rfm, star
 
 from tillroll.session import new_workspace
 from tillroll.sources.tables import read_by_month, read_lookup, read_raw, write_by_month
@@ -192,3 +192,23 @@ def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices per net-revenue band and month."""
     return marts.invoice_value_bands(star.fct_invoices(line_fact(spark, tables_dir)))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's net revenue grew as late lines were loaded."""
+    return purchases.revenue_restatements(classified(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts of new customers and what they buy in each later month."""
+    return purchases.customer_cohort_retention(classified(spark, tables_dir), dim_customers(spark, tables_dir))
+
+
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines traced to the purchases they undo."""
+    return purchases.returns_matched_to_sales(line_fact(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most often bought with each product."""
+    return purchases.bought_together(classified(spark, tables_dir))
