@@ -151,3 +151,17 @@ def test_scores_tell_held_out_labels_apart(spark):
     assert all(0 <= r[0] <= 1 for r in odd.select(quality_classifier.quality_score(odd, model)).collect())
     unlabelled = quality_classifier.fit_quality(docs, labels.limit(0))
     assert {r[0] for r in odd.select(quality_classifier.quality_score(odd, unlabelled)).collect()} == {0.5}
+
+
+def test_word_by_word_ids_equal_those_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordIds(path)
+    latin = [chr(i) for i in range(0x21, 0x250)]
+    texts = [
+        "Éclair, café. don't I'll, x<|endoftext|>,. İ* İ, ß ẞ ſ a b 12,34. ½, ΑΣ. 가",
+        "".join(latin),
+        " ".join(f"a{letter}b, {letter}&." for letter in latin),
+    ]
+    for text in texts:
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text.encode()) == np.array(ids, "<u4").tobytes()
