@@ -132,6 +132,18 @@ def test_personal_data_is_found_and_hidden():
     assert "[EMAIL]" in hidden and pii.find_spans(hidden) == []
 
 
+def test_bank_accounts_end_before_words_in_capitals():
+    # Made-up text; the numbers are the published examples of their countries.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68539007547034", "DE89 3704 0044 0532 0130 00"]
+    for after in (" BIC CAIXESBB", " EUR", " BANK", " BANKING HOUSE", "", ".", " and"):
+        for account in accounts:
+            text = f"Pay NR12 {account}{after}"
+            assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"] == [account]
+    text = " ".join(accounts)
+    assert [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"] == accounts
+    assert not pii.find_spans("Pay ES91 2100 0418 4502 0005 1333 BIC")
+
+
 def test_personal_data_in_odd_texts(spark):
     rows = pii.scan_documents(_docs(spark, [*ODD, "@" * 5000, "1" * 50_000, "1." * 20_000])).collect()
     assert len(rows) == len(ODD) + 3 and not rows[0].spans

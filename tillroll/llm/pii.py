@@ -30,9 +30,23 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: The rest is only looked ahead at, so that another number can begin within it.
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
 _NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ /.-]?[0-9]{3,4}[ .-]?[0-9]{3,5}(?![0-9])")
 
+#: Characters of an international bank account number, by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 #: Words near a span that speak for its kind, in English, German, French and Spanish.
 _CONTEXT = {
     "iban": re.compile(r"\b(?:iban|bank|account|konto|compte|cuenta)\b", re.I),
@@ -79,6 +93,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = match.end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Ends each number at its country's length, as words in capitals after it look like more groups.
+
+    With a country that sets no length, all groups count.
+    """
+    free = 0
+    for match in _IBAN.finditer(text):
+        account = match[0] + match[1]
+        if length := _IBAN_LENGTHS.get(account[:2]):
+            whole = re.match(rf"(?: ?[A-Z0-9]){{{length}}}\b", account)
+            account = whole[0] if whole else ""
+        if match.start() >= free and mod_97(account):
+            free = match.start() + len(account)
+            yield match.start(), free
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that pass their pattern and validator."""
     if "@" in text:
@@ -94,9 +124,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for match in _PHONE.finditer(text):
             if 8 <= len(_digits(match[0])) <= 15:
                 yield "phone", *match.span()
-    for match in _IBAN.finditer(text):
-        if mod_97(match[0]):
-            yield "iban", *match.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for match in _NATIONAL.finditer(text):
         yield "phone_national", *match.span()
 
