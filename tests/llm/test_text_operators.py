@@ -165,6 +165,18 @@ def test_scores_tell_held_out_labels_apart(spark):
     assert {r[0] for r in odd.select(quality_classifier.quality_score(odd, unlabelled)).collect()} == {0.5}
 
 
+def test_scores_tell_texts_of_one_shape_apart_by_their_words(spark):
+    draw = np.random.default_rng(3)
+    words = sorted({"".join(draw.choice(list("abcdefg"), 4)) for _ in range(300)})
+    draw.shuffle(words)
+    texts = [" ".join(draw.choice(words[i % 2 :: 2], 60)) + "." for i in range(300)]
+    docs = _docs(spark, texts)
+    model = quality_classifier.fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    scored = docs.where(quality_classifier.held_out())
+    rows = scored.select("doc_id", quality_classifier.quality_score(docs, model).alias("score")).collect()
+    assert rows and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in rows)
+
+
 def test_word_by_word_ids_equal_those_of_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = packing.WordIds(path)

@@ -1,10 +1,10 @@
 """Quality scores by nearest-neighbour voting over latent-semantic vectors.
 
-A text's terms are the shapes of its characters in threes (letters, capitals, digits, kinds
-of punctuation) and how often a word echoes the one before.  They are weighted by how rare
-they are and projected on the main directions of a labelled sample.  Every document is
-compared with every labelled vector, in blocks, and its nearest neighbours vote with their
-cosine as weight.
+A text's terms are its words, hashed into a fixed number of places, the shapes of its
+characters in threes (letters, capitals, digits, kinds of punctuation) and how often a word
+echoes the one before.  They are weighted by how rare they are and projected on the main
+directions of a labelled sample.  Every document is compared with every labelled vector, in
+blocks, and its nearest neighbours vote with their cosine as weight.
 
 The labelled sample has at most ``SAMPLE_ROWS`` rows, picked by a hash of their id, so the
 model's size is fixed; every document is scored on its whole text.  A null or empty text
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -37,11 +38,18 @@ _CLASS_OF[128:] = _CLASSES - 1
 for _number, _shape in enumerate(_SHAPES):
     _CLASS_OF[list(_shape.encode())] = _number + 1
 _ECHO_STEPS = 8
-N_TERMS = _CLASSES**3 + _ECHO_STEPS
+_N_SHAPES = _CLASSES**3 + _ECHO_STEPS
+WORD_PLACES = 4096
+N_TERMS = _N_SHAPES + WORD_PLACES
+#: Small letters for capitals, and a space for every sign that belongs to no word.
+_PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 def terms(data: bytes) -> np.ndarray:
-    """Term weights of one text: logarithms of counts per 1,000 characters."""
+    """Term weights of one text: logarithms of counts per 1,000 characters.
+
+    Words together weigh as much as shapes, before rarity is known.
+    """
     out = np.zeros(N_TERMS, np.float32)
     if not data.strip():
         return out
@@ -51,9 +59,27 @@ def terms(data: bytes) -> np.ndarray:
     words = data.split()
     echoes = sum(map(eq, words, words[1:])) / len(words)
     out[_CLASSES**3 + int(echoes * _ECHO_STEPS)] = np.log1p(1000.0)
+    places = np.fromiter(map(crc32, data.translate(_PLAIN).split()), np.int64) % WORD_PLACES
+    if len(places):
+        counts = np.log1p(np.bincount(places, minlength=WORD_PLACES) * (1000 / len(data)))
+        out[_N_SHAPES:] = counts * (np.linalg.norm(out[:_N_SHAPES]) / np.linalg.norm(counts))
     return out
 
 
+def main_directions(rows: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
+    """Up to ``count`` orthogonal directions, as columns, that hold most of the rows' squared length.
+
+    Found by repeated multiplication, as a matrix of all pairs of terms would be too large.
+    """
+    found = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * count), np.float32)
+    for _ in range(8):
+        found = np.linalg.qr(rows.T @ (rows @ found))[0]
+    held = (rows @ found).astype(np.float64)
+    lengths, turned = np.linalg.eigh(held.T @ held)
+    kept = np.flatnonzero(lengths > 1e-6 * lengths[-1])[::-1][:count]
+    return found @ turned[:, kept].astype(np.float32)
+
+
 @dataclass
 class NeighbourVote:
     """A fitted model: term weights with directions, and the labelled unit vectors."""
@@ -67,11 +93,7 @@ class NeighbourVote:
         if not len(rows):
             return cls(np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels)
         rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0)), dtype=np.float32) + 1
-        weighted = _unit(rows * rarity)
-        used = np.flatnonzero(weighted.any(0))
-        _, directions = np.linalg.eigh((weighted[:, used].T @ weighted[:, used]).astype(np.float64))
-        projection = np.zeros((N_TERMS, min(DIRECTIONS, len(used))), np.float32)
-        projection[used] = rarity[used, None] * directions[:, ::-1][:, :DIRECTIONS]
+        projection = rarity[:, None] * main_directions(_unit(rows * rarity))
         return cls(projection, _unit(rows @ projection), labels.astype(np.float32))
 
     def score(self, texts: pd.Series) -> np.ndarray:
