@@ -4,8 +4,8 @@ Spark has no spreadsheet source, so workbooks are read with the ``binaryFile``
 source and decoded with the standard library (``zipfile`` and ``xml.etree``)
 inside ``mapInPandas``.  Each (file, sheet) pair is its own task: a sheet is
 one XML part of one file and cannot be split, but many workbooks and sheets
-decode in parallel.  A worksheet holds at most 1,048,576 rows by the format,
-which bounds what one task holds.
+decode in parallel.  Rows leave a task in chunks, so it holds the packed file and
+the texts its cells share, but never a whole decoded sheet.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -46,6 +47,7 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _TEXT = {"invoice", "stock_code", "description", "country"}
+CHUNK_ROWS = 10_000
 
 
 def _column_index(letters: str) -> int:
@@ -107,17 +109,19 @@ def _typed(column: str, value):
     return float(value)
 
 
-def decode_sheet(content: bytes, sheet: str) -> list[dict]:
+def decode_sheet(content: bytes, sheet: str) -> Iterator[dict]:
     """Rows of one worksheet as dicts keyed by workbook column, row 1 being the headers."""
     book = zipfile.ZipFile(io.BytesIO(content))
     part = _sheet_part(book, sheet)
     if part is None:
-        return []
+        return
     strings = _shared_strings(book)
     columns: dict[int, str] = {}
-    rows = []
-    for _, row in ElementTree.iterparse(io.BytesIO(book.read(part))):
-        if row.tag != f"{{{_NS['m']}}}row":
+    parent = None
+    for event, row in ElementTree.iterparse(book.open(part), ("start", "end")):
+        if event == "start" and row.tag == f"{{{_NS['m']}}}sheetData":
+            parent = row
+        if event == "start" or row.tag != f"{{{_NS['m']}}}row":
             continue
         number = int(row.get("r"))
         values = {}
@@ -131,9 +135,8 @@ def decode_sheet(content: bytes, sheet: str) -> list[dict]:
             for i, name in columns.items():
                 out[name] = _typed(name, values.get(i))
             out["sheet"], out["sheet_row"] = sheet, number
-            rows.append(out)
-        row.clear()
-    return rows
+            yield out
+        parent.clear()
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,8 +144,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content, sheet in zip(batch["content"], batch["sheet"]):
             rows = decode_sheet(bytes(content), sheet)
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
+            while chunk := list(islice(rows, CHUNK_ROWS)):
+                yield pd.DataFrame(chunk, columns=names)
 
 
 def read_workbook_files(
