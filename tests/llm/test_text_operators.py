@@ -183,6 +183,7 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
     latin = [chr(i) for i in range(0x21, 0x250)]
     texts = [
         "Éclair, café. don't I'll, x<|endoftext|>,. İ* İ, ß ẞ ſ a b 12,34. ½, ΑΣ. 가",
+        "A<|ENDOFTEXT|>, <|EndOfText|> Word <|endoftext|>. <|STARTOFTEXT|> B<|C, <| D|>",
         "".join(latin),
         " ".join(f"a{letter}b, {letter}&." for letter in latin),
     ]

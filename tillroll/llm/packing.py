@@ -90,7 +90,11 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, (text.lower() if self.folds else text).split()))
+        words = (text.lower() if self.folds else text).split()
+        if b"<|" in text:
+            # The tokenizer looks for its special tokens before it ignores case.
+            words = [raw if b"<|" in raw else word for raw, word in zip(text.split(), words, strict=True)]
+        return b"".join(map(self.__getitem__, words))
 
 
 def _packed(ids: list[int]) -> bytes:
