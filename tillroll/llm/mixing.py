@@ -9,7 +9,7 @@ rerun takes the same documents.
 
 Documents without text count no words.  A null source is a source of its own.  Rows that
 repeat a document share its hash and are taken together.  An empty table gives an empty
-result; other columns are ignored.
+result; other columns are ignored unless they are to be carried along.
 """
 
 from __future__ import annotations
@@ -96,11 +96,16 @@ def hash_thresholds(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = SHARE,
+    most: float = MOST_REPEATS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns doc_id, source, size (words), source_size, target, repeats and taken words.
+    Returns doc_id, source, size (words), source_size, target, repeats and taken words, and
+    the ``carried`` columns of the input.
     """
     text = text_of()
     sized = materialize(
@@ -109,6 +114,7 @@ def mix_sources(
             "source",
             F.size(words_of(text)).cast("long").alias("size"),
             F.shiftrightunsigned(F.xxhash64("doc_id", text), 64 - HASH_BITS).alias("hash"),
+            *carried,
         ),
         "mix-sizes",
     )
@@ -129,5 +135,6 @@ def mix_sources(
         .select(
             "doc_id", "source", "size", "source_size", "target", "repeats",
             (F.col("repeats") * F.col("size")).cast("long").alias("taken"),
+            *carried,
         )
     )
