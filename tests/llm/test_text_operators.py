@@ -76,6 +76,19 @@ def test_rebalancing_moves_few_slots():
     assert sum(a != b for a, b in zip(first, after, strict=True)) <= 90
 
 
+def test_a_grown_corpus_moves_few_documents(spark, scratch):
+    texts, maps = [f"text {i}" * (1 + i % 50) for i in range(2000)], f"{scratch}/maps"
+    first = {r.doc_id: r.shard for r in sharding.shard_documents(_docs(spark, texts[:1800]), 4, maps=maps).collect()}
+    grown = sharding.shard_documents(_docs(spark, texts), 4, maps=maps).collect()
+    loads = [sum(r.size for r in grown if r.shard == shard) for shard in range(4)]
+    assert max(loads) < 1.03 * min(loads)
+    assert sum(first.get(r.doc_id, r.shard) != r.shard for r in grown) < 100
+    fewer = sharding.shard_documents(_docs(spark, texts), 3, maps=maps).collect()
+    assert {r.shard for r in fewer} == {0, 1, 2}
+    stored = spark.read.parquet(maps)
+    assert {r.version: r["count"] for r in stored.groupBy("version").count().collect()} == dict.fromkeys((1, 2, 3), sharding.SLOTS)
+
+
 def test_mix_targets_and_documents(spark):
     totals = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 900), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(totals).collect()}

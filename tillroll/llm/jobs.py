@@ -61,9 +61,12 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sixteen shards of nearly equal bytes, with each document's place in its shard."""
-    placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"), 16)
+def document_shards(spark: SparkSession, tables_dir: str, maps: str | None = None) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, with each document's place in its shard.
+
+    Name the table of slot maps in ``maps`` to move few documents when the corpus has grown.
+    """
+    placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"), 16, maps=maps)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

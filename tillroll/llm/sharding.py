@@ -3,7 +3,8 @@
 Records hash into a fixed number of slots.  Bytes are summed per slot, and a small map
 sends slots to shards so that the shards' bytes come out nearly equal.  Rebalancing edits
 the map: only the slots it moves change their shard.  The map has one entry per slot
-whatever the input's size, so it is safe to hold on the driver and to broadcast.
+whatever the input's size, so it is safe to hold on the driver and to broadcast.  Every
+version of the map is stored, and the next run on the same maps edits the latest one.
 
 Repeated rows and rows without an id are numbered like any others; an empty table gives
 an empty result; other columns of the input are ignored.
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import text_of
+from tillroll.session import new_workspace
+from tillroll.sources.landing import table_exists
 
 SLOTS = 4096
 
@@ -55,16 +58,23 @@ def assign(sizes: Mapping[int, int], shards: int, slots: int = SLOTS) -> list[in
 
 
 def rebalance(placed: Sequence[int], sizes: Mapping[int, int], shards: int, tolerance: float = 0.01) -> list[int]:
-    """An edited map for new sizes or more shards that moves few slots.
+    """An edited map for new sizes or another number of shards that moves few slots.
 
+    Slots of shards that are no more go to the lightest shard first, largest slot first.
     Slots leave the heaviest shard for the lightest one, largest fitting slot first, until
     both are within ``tolerance`` of the mean or no slot would narrow the gap.
     """
     edited = list(placed)
     loads = [0] * shards
+    for slot, shard in enumerate(edited):
+        if shard < shards:
+            loads[shard] += sizes.get(slot, 0)
+    homeless = [slot for slot, shard in enumerate(edited) if shard >= shards]
+    for slot in sorted(homeless, key=lambda s: (-sizes.get(s, 0), s)):
+        edited[slot] = min(range(shards), key=loads.__getitem__)
+        loads[edited[slot]] += sizes.get(slot, 0)
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     for slot, shard in enumerate(edited):
-        loads[shard] += sizes.get(slot, 0)
         if sizes.get(slot, 0):
             held[shard].append((sizes[slot], slot))
     mean = sum(loads) / shards
@@ -93,6 +103,16 @@ def slot_map(spark: SparkSession, placed: Sequence[int], version: int = 1) -> Da
     )
 
 
+def latest_map(spark: SparkSession, maps: str) -> tuple[int, list[int]]:
+    """Number and entries of the last version stored in the table ``maps``; 0 and none without one."""
+    if not table_exists(spark, maps):
+        return 0, []
+    stored = spark.read.parquet(maps)
+    version = stored.agg(F.max("version")).first()[0] or 0
+    entries = stored.where(F.col("version") == version).orderBy("virtual_slot").collect()
+    return version, [r["shard"] for r in entries]
+
+
 def place(rows: DataFrame, sizes: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each record with its shard and its gapless position there.
 
@@ -109,10 +129,22 @@ def place(rows: DataFrame, sizes: DataFrame, mapped: DataFrame) -> DataFrame:
     ).drop("start")
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS) -> DataFrame:
-    """Place every document in one of ``shards`` shards of nearly equal bytes."""
+def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
+    """Place every document in one of ``shards`` shards of nearly equal bytes.
+
+    ``maps`` is the path of the table of slot maps.  Its latest version is edited, so that few
+    documents move, and the result is added as the next one.  Without a path a new table is
+    begun in the shared folder.
+    """
+    spark = docs.sparkSession
+    maps = maps or new_workspace(spark, "slot-maps")
+    version, earlier = latest_map(spark, maps)
+    if earlier and len(earlier) != slots:
+        raise ValueError(f"the stored map has {len(earlier)} slots, not {slots}")
     rows = records(docs, slots)
     sizes = slot_sizes(rows)
-    known = sizes.collect()
-    placed = assign({r["virtual_slot"]: r["bytes"] for r in known}, shards, slots)
-    return place(rows, sizes, slot_map(docs.sparkSession, placed))
+    known = {r["virtual_slot"]: r["bytes"] for r in sizes.collect()}
+    placed = rebalance(earlier, known, shards) if earlier else assign(known, shards, slots)
+    mapped = slot_map(spark, placed, version + 1)
+    mapped.write.mode("append").parquet(maps)
+    return place(rows, sizes, mapped.drop("version"))
