@@ -1,9 +1,9 @@
 """Personal data in text: patterns propose, validators confirm, context adjusts the score.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers are taken
-whenever pattern and validator agree.  Bank account numbers (checked modulo 97), shorter
-cards and national phone numbers can be mistaken for other figures, so words near them
-decide.  Each pattern scans a text once, in time linear in its length.
+whenever pattern and validator agree, and so are bank account numbers (checked modulo 97) that
+have their country's length.  Bank account numbers of other countries, shorter cards and
+national phone numbers can be mistaken for other figures, so words near them decide.  Each pattern scans a text once, in time linear in its length.
 
 A null text is empty and has no spans.  Repeated rows give the same spans; an empty table
 gives an empty result.
@@ -53,7 +53,7 @@ _CONTEXT = {
     "card_short": re.compile(r"\b(?:card|credit|amex|karte|carte|tarjeta)\b", re.I),
     "phone_national": re.compile(r"\b(?:phone|call|tel|mobile|fax|telefon|appelez|llame|tel[eé]fono)\b", re.I),
 }
-_BEFORE_CONTEXT = {"iban": 0.7, "card_short": 0.4, "phone_national": 0.4}
+_BEFORE_CONTEXT = 0.4
 
 
 class Span(NamedTuple):
@@ -115,7 +115,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for start, end in _emails(text):
             yield "email", start, end
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             yield "ip", *match.span()
     for match in _CARD.finditer(text):
         if len(match[0]) >= 13 and luhn(digits := _digits(match[0])) and 13 <= len(digits) <= 19:
@@ -143,7 +144,8 @@ def find_spans(text: str) -> list[Span]:
             found.append(Span(kind, start, end, 1.0))
             continue
         near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
-        score = _BEFORE_CONTEXT[kind] + (0.3 if _CONTEXT[kind].search(near) else 0.0)
+        length_known = kind == "iban" and text[start : start + 2] in _IBAN_LENGTHS
+        score = _BEFORE_CONTEXT + 0.3 * length_known + 0.3 * bool(_CONTEXT[kind].search(near))
         if score >= KEEP_FROM and not any(s.start < end and start < s.end for s in found):
             found.append(Span(kind, start, end, score))
     return found

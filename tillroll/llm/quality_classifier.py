@@ -9,7 +9,8 @@ blocks, and its nearest neighbours vote with their cosine as weight.
 The labelled sample has at most ``SAMPLE_ROWS`` rows, picked by a hash of their id, so the
 model's size is fixed; every document is scored on its whole text.  A null or empty text
 has no terms and gets the share of good labels as its score.  Without any labels every
-score is 0.5.  Repeated rows score alike; an empty table gives an empty result.
+score is 0.5.  Of neighbours that tie for the last vote, any may cast it, but always the same.
+Repeated rows score alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -66,15 +67,39 @@ def terms(data: bytes) -> np.ndarray:
     return out
 
 
-def main_directions(rows: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
+@dataclass
+class SampleTerms:
+    """The term weights of the sample, of which only those above zero are held."""
+
+    places: list[np.ndarray]
+    weights: list[np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def rarity(self) -> np.ndarray:
+        """How rare each term is among the texts, at least 1."""
+        uses = np.bincount(np.concatenate(self.places), minlength=N_TERMS)
+        return np.log((1 + len(self)) / (1 + uses)).astype(np.float32) + 1
+
+    def blocks(self, scale: np.ndarray) -> Iterator[np.ndarray]:
+        """Scaled rows of unit length, a block at a time."""
+        for start in range(0, len(self), BLOCK):
+            rows = np.zeros((min(BLOCK, len(self) - start), N_TERMS), np.float32)
+            for row, places, weights in zip(rows, self.places[start:], self.weights[start:], strict=False):
+                row[places] = weights
+            yield _unit(rows * scale)
+
+
+def main_directions(sample: SampleTerms, scale: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
     """Up to ``count`` orthogonal directions, as columns, that hold most of the rows' squared length.
 
     Found by repeated multiplication, as a matrix of all pairs of terms would be too large.
     """
-    found = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * count), np.float32)
+    found = np.random.default_rng(0).standard_normal((N_TERMS, 2 * count), np.float32)
     for _ in range(8):
-        found = np.linalg.qr(rows.T @ (rows @ found))[0]
-    held = (rows @ found).astype(np.float64)
+        found = np.linalg.qr(sum(rows.T @ (rows @ found) for rows in sample.blocks(scale)))[0]
+    held = np.concatenate([rows @ found for rows in sample.blocks(scale)]).astype(np.float64)
     lengths, turned = np.linalg.eigh(held.T @ held)
     kept = np.flatnonzero(lengths > 1e-6 * lengths[-1])[::-1][:count]
     return found @ turned[:, kept].astype(np.float32)
@@ -89,12 +114,13 @@ class NeighbourVote:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-        if not len(rows):
+    def fit(cls, sample: SampleTerms, labels: np.ndarray) -> NeighbourVote:
+        if not len(sample):
             return cls(np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels)
-        rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0)), dtype=np.float32) + 1
-        projection = rarity[:, None] * main_directions(_unit(rows * rarity))
-        return cls(projection, _unit(rows @ projection), labels.astype(np.float32))
+        rarity = sample.rarity()
+        directions = main_directions(sample, rarity)
+        vectors = np.concatenate([rows @ directions for rows in sample.blocks(rarity)])
+        return cls(rarity[:, None] * directions, _unit(vectors), labels.astype(np.float32))
 
     def score(self, texts: pd.Series) -> np.ndarray:
         """Similarity-weighted share of good labels among each text's nearest neighbours."""
@@ -127,23 +153,34 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
-    """Fit on a sample of labelled documents that are not held out.  ``labels`` has doc_id and quality."""
+    """Fit on a sample of labelled documents that are not held out.  ``labels`` has doc_id and quality.
+
+    Of an id that occurs several times, one text and one label count: the least of each.
+    """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().where(~held_out())
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    single = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    picked = single.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [terms(data).tobytes() for data in batch["data"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "terms": rows})
+            rows = [terms(data) for data in batch["data"]]
+            places = [np.flatnonzero(row) for row in rows]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "quality": batch["quality"],
+                "places": [p.astype(np.uint16).tobytes() for p in places],
+                "weights": [row[p].tobytes() for row, p in zip(rows, places, strict=True)],
+            })
 
     texts = docs.select("doc_id", _data().alias("data")).join(F.broadcast(picked), "doc_id")
-    sample = texts.select(F.col("doc_id").cast("long"), "quality", "data").mapInPandas(
-        weighed, "doc_id long, quality int, terms binary"
+    weights = texts.select(F.col("doc_id").cast("long"), "quality", "data").mapInPandas(
+        weighed, "doc_id long, quality int, places binary, weights binary"
+    )
+    rows = weights.groupBy("doc_id").agg(F.min(F.struct("places", "weights", "quality")).alias("row")).select("doc_id", "row.*")
+    chosen = sorted(rows.collect())
+    sample = SampleTerms(
+        [np.frombuffer(row.places, np.uint16) for row in chosen], [np.frombuffer(row.weights, np.float32) for row in chosen]
     )
-    # A document that occurs many times must not enlarge the sample.
-    rows = sample.limit(2 * SAMPLE_ROWS).toPandas().sort_values(["doc_id", "terms"])
-    vectors = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(-1, N_TERMS)
-    return NeighbourVote.fit(vectors, rows["quality"].to_numpy())
+    return NeighbourVote.fit(sample, np.array([row.quality for row in chosen]))
 
 
 def quality_score(docs: DataFrame, model: NeighbourVote) -> Column:
