@@ -10,10 +10,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_is_broadcast_and_no_python_runs(spark):
-    lines = star.classify_lines(star.stg_invoices(make_raw(spark)), make_lookup(spark))
-    plan = _plan(marts.mart_revenue_daily(lines))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_small_lookup_is_broadcast_and_no_python_runs(spark, scratch):
+    """Adaptive execution measures the stored lookup and sends it to every task."""
+    make_raw(spark).write.parquet(f"{scratch}/lines")
+    make_lookup(spark).write.parquet(f"{scratch}/lookup")
+    lines = star.stg_invoices(spark.read.parquet(f"{scratch}/lines"))
+    mart = marts.mart_revenue_daily(star.classify_lines(lines, spark.read.parquet(f"{scratch}/lookup")))
+    mart.collect()
+    plan = _plan(mart)
+    assert "BroadcastHashJoin" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
 

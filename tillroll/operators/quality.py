@@ -78,12 +78,17 @@ def accepted_values(df: DataFrame, column: str, allowed: Sequence[str]) -> DataF
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One-row frame: child rows whose non-null key has no equal parent key (repeats count)."""
-    keys = parent.select(F.col(parent_column).alias("_parent")).distinct()
+    """One-row frame: child rows whose non-null key has no equal parent key (repeats count).
+
+    Rows are counted per key before the join, so a hot key is one row there.
+    """
+    keys = parent.select(F.col(parent_column).alias("_parent"))
     return (
         child.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .join(keys, F.col(column) == F.col("_parent"), "left_anti")
-        .agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"))
+        .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"))
     )
 
 
@@ -273,7 +278,7 @@ def source_freshness(raw: DataFrame, now: str | dt.datetime = "2011-12-02 12:00:
                      warn_after_hours: float = FRESHNESS_HOURS) -> DataFrame:
     """One status row: newest load stamp, its age in hours at ``now``, and pass or warn."""
     newest = raw.agg(F.max("_loaded_at").alias("max_loaded_at"))
-    age = (F.timestamp_diff("SECOND", F.col("max_loaded_at"), timestamp(now)) / F.lit(3600.0)).cast("double")
+    age = (F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), timestamp(now)) / F.lit(3.6e9)).cast("double")
     return newest.select(
         "max_loaded_at",
         age.alias("age_hours"),
