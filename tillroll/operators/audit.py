@@ -110,3 +110,15 @@ def reload_diff(landed_day: DataFrame, source_day: DataFrame) -> DataFrame:
     return per_invoice.select(
         "invoice_id", status.alias("status"), "landed_lines", "source_lines", "landed_amount", "source_amount"
     )
+
+
+def changed_days(landed: DataFrame, source: DataFrame) -> DataFrame:
+    """Event days on which the landed lines and the source's are not the same lines equally often.
+
+    Both sides are counted in one aggregation, so a day with many lines is never in one place.
+    """
+    sides = landed.select(*SOURCE_COLUMNS, F.lit(1).alias("_n")).unionByName(
+        source.select(*SOURCE_COLUMNS, F.lit(-1).alias("_n"))
+    )
+    uneven = sides.groupBy(*SOURCE_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return uneven.select(F.to_date("invoice_date").alias("event_date")).distinct()

@@ -79,10 +79,11 @@ def _lookup_side(lookup: DataFrame) -> DataFrame:
     return lookup.select(F.col("stock_code").alias("_lk_code"), F.col("product_type").alias("_lk_type"))
 
 
-def classify_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
+def classify_lines(stg: DataFrame, lookup: DataFrame, *carried: str) -> DataFrame:
     """Every fact column except ``line_number``: type, merchandise flag, amount, guest default.
 
     Rollups that never look at line numbers read this form, so no invoice window runs for them.
+    Columns named in ``carried`` come along unchanged.
     """
     joined = stg.join(_lookup_side(lookup), F.col("stock_code") == F.col("_lk_code"), "left")
     in_lookup = F.col("_lk_code").isNotNull()
@@ -105,6 +106,7 @@ def classify_lines(stg: DataFrame, lookup: DataFrame) -> DataFrame:
         F.coalesce(F.col("customer_id"), F.lit(UNKNOWN_CUSTOMER_ID).cast("long")).alias("customer_id"),
         "invoice_ts",
         "_loaded_at",
+        *carried,
     )
 
 

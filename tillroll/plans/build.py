@@ -60,25 +60,27 @@ def lazy_models(raw: DataFrame, lookup: DataFrame) -> Models:
     return models
 
 
-def store_models(
-    raw: DataFrame, lookup: DataFrame, folder: str, max_parallel_writes: int = 4
-) -> tuple[Models, dict[str, str]]:
+def store_models(raw: DataFrame, lookup: DataFrame, folder: str) -> Models:
     """Write every model as its own table below ``folder`` and return them read back.
 
-    The line fact is written first and every downstream model is built from the stored
-    fact, so the invoice window and the classification run once.  Both facts are
-    partitioned by event month.
+    The line fact is written first and every other model is built from the stored fact, so
+    the invoice window and the classification run once.  Both facts are partitioned by event
+    month.
     """
     spark = raw.sparkSession
-    paths = {name: f"{folder}/{name}" for name in MODEL_NAMES}
-    stg = star.stg_invoices(raw)
-    stg.write.mode("overwrite").parquet(paths["stg_invoices"])
-    stg = spark.read.parquet(paths["stg_invoices"])
-
-    write_by_month(star.fct_invoice_lines(stg, lookup), paths["fct_invoice_lines"], "invoice_date",
+    star.stg_invoices(raw).write.mode("overwrite").parquet(f"{folder}/stg_invoices")
+    stg = spark.read.parquet(f"{folder}/stg_invoices")
+    write_by_month(star.fct_invoice_lines(stg, lookup), f"{folder}/fct_invoice_lines", "invoice_date",
                    ["invoice_date", "invoice_id", "line_number"])
-    lines = read_by_month(spark, paths["fct_invoice_lines"]).select(*star.FACT_COLUMNS)
+    lines = read_by_month(spark, f"{folder}/fct_invoice_lines").select(*star.FACT_COLUMNS)
+    return store_dependents(raw, stg, lookup, lines, folder)
 
+
+def store_dependents(
+    raw: DataFrame, stg: DataFrame, lookup: DataFrame, lines: DataFrame, folder: str, max_parallel_writes: int = 4
+) -> Models:
+    """Write the dimensions, the invoice fact and the marts from the stored line fact ``lines``."""
+    spark = raw.sparkSession
     plain = {
         "dim_date": star.dim_date(spark),
         "dim_customers": star.dim_customers(stg),
@@ -90,23 +92,43 @@ def store_models(
         "mart_customer_rfm": rfm.mart_customer_rfm(lines),
     }
     writes = [
-        lambda: write_by_month(star.fct_invoices(lines), paths["fct_invoices"], "invoice_date", ["invoice_id"])
+        lambda: write_by_month(star.fct_invoices(lines), f"{folder}/fct_invoices", "invoice_date", ["invoice_id"])
     ] + [
-        (lambda df=df, name=name: df.write.mode("overwrite").parquet(paths[name])) for name, df in plain.items()
+        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{folder}/{name}")) for name, df in plain.items()
     ]
-    # The downstream models only read the stored fact and staging, so their jobs run at once.
+    # These models only read the stored fact and the landed lines, so their jobs run at once.
     with ThreadPoolExecutor(max_workers=max_parallel_writes) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
-    stored = {name: spark.read.parquet(paths[name]) for name in plain}
-    models = Models(
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in plain}
+    return Models(
         raw=raw,
         lookup=lookup,
         fct_invoice_lines=lines,
-        fct_invoices=read_by_month(spark, paths["fct_invoices"]),
+        fct_invoices=read_by_month(spark, f"{folder}/fct_invoices"),
         **stored,
     )
-    return models, paths
+
+
+def checked(models: Models, folder: str, now: str | dt.datetime, fail_on_check: bool = True) -> DataFrame:
+    """Run the check suite over stored models, and store and return its report.
+
+    Raises :class:`ChecksFailed` when a check fails and ``fail_on_check`` is set; a stale
+    source only warns.
+    """
+    quality.quality_report(models, now).write.mode("overwrite").parquet(f"{folder}/_quality_report")
+    report = models.raw.sparkSession.read.parquet(f"{folder}/_quality_report")
+    failed = quality.failed_checks(report.collect())
+    if failed and fail_on_check:
+        raise ChecksFailed("checks failed: " + ", ".join(failed))
+    return report
+
+
+def rebuild_dependents(
+    landed: DataFrame, lookup: DataFrame, lines: DataFrame, folder: str, now: str | dt.datetime
+) -> DataFrame:
+    """After the line fact changed: rebuild every other model below ``folder`` and run the check suite."""
+    return checked(store_dependents(landed, star.stg_invoices(landed), lookup, lines, folder), folder, now)
 
 
 def build_all(
@@ -116,29 +138,17 @@ def build_all(
     now: str | dt.datetime = "2011-12-02 12:00:00",
     fail_on_check: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Build and store every model, run the suite, and return (row counts, check report).
-
-    Raises :class:`ChecksFailed` when a check fails and ``fail_on_check`` is set; a stale
-    source only warns.
-    """
+    """Build and store every model, run the suite, and return (row counts, check report)."""
     spark = raw.sparkSession
-    models, paths = store_models(raw, lookup, folder)
-    for name in MODEL_NAMES:
-        # Each stored model is also published as a view of the session, for SQL users.
-        spark.read.parquet(paths[name]).drop(MONTH_PARTITION).createOrReplaceTempView(name)
-    report = quality.quality_report(models, now)
-    report.write.mode("overwrite").parquet(f"{folder}/_quality_report")
-    report_rows = spark.read.parquet(f"{folder}/_quality_report").collect()
-    failed = quality.failed_checks(report_rows)
-    if failed and fail_on_check:
-        raise ChecksFailed("checks failed: " + ", ".join(failed))
-
+    models = store_models(raw, lookup, folder)
     counts = None
     for name in MODEL_NAMES:
-        df = spark.read.parquet(paths[name])
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        # Each stored model is also published as a view of the session, for SQL users.
+        table = spark.read.parquet(f"{folder}/{name}").drop(MONTH_PARTITION)
+        table.createOrReplaceTempView(name)
+        part = table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
-    return counts, spark.read.parquet(f"{folder}/_quality_report")
+    return counts, checked(models, folder, now, fail_on_check)
 
 
 def full_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,15 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_overlapping_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the landed table with the sheets' lines, counting those in both sheets once."""
+    folder = new_workspace(spark, "merged_sheets")
+    rows = _workbook(spark, tables_dir)
+    workbook.quarantined_rows(rows).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    merged = workbook.merged_sheets(workbook.conform_rows(rows))
+    return landing.land(landing.stamp(merged, BACKFILL_STAMP), f"{folder}/raw_invoice")
+
+
 def reload_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload one event day from the workbook into a copy of the landed table."""
     raw_path, staging = _working_copy(spark, tables_dir, "reload_day")

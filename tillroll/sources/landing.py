@@ -20,12 +20,11 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import timestamp
 from tillroll.schemas import MONTH_PARTITION, RAW_COLUMNS, RAW_SCHEMA
-from tillroll.sources.tables import clear_month, read_by_month, with_month, write_by_month
+from tillroll.sources.tables import clear_month, in_months, read_by_month, with_month, write_by_month
 from tillroll.sources.workbook import conform_rows, quarantined_rows
 
-def _raw_cluster() -> list:
-    """Landed rows are clustered by event day, invoice and stock code."""
-    return [F.to_date("invoice_date"), F.col("invoice_id"), F.col("stock_code")]
+# Landed rows are clustered by event time, invoice and stock code.
+RAW_CLUSTER = ["invoice_date", "invoice_id", "stock_code"]
 
 
 def _day(value: str | dt.date) -> dt.date:
@@ -44,7 +43,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _landed_months(spark: SparkSession, path: str) -> DataFrame:
+def landed_months(spark: SparkSession, path: str) -> DataFrame:
     """The landed table with its month partition column, for month-pruned reads."""
     return spark.read.schema(_RAW_WITH_MONTH).parquet(path)
 
@@ -53,7 +52,7 @@ def create_raw_table_if_missing(spark: SparkSession, path: str) -> None:
     """Create an empty landed-line table with the declared schema when none exists."""
     if not table_exists(spark, path):
         empty = spark.createDataFrame([], RAW_SCHEMA)
-        write_by_month(empty, path, "invoice_date", _raw_cluster(), mode="overwrite")
+        write_by_month(empty, path, "invoice_date", RAW_CLUSTER, mode="overwrite")
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +61,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 def land(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole landed table at ``path`` with ``df`` (raw line schema)."""
-    write_by_month(df.select(*RAW_COLUMNS), path, "invoice_date", _raw_cluster(), mode="overwrite")
+    write_by_month(df.select(*RAW_COLUMNS), path, "invoice_date", RAW_CLUSTER, mode="overwrite")
     return read_landed(df.sparkSession, path)
 
 
@@ -109,9 +108,9 @@ def replace_months(
     with_month(new_contents.select(*RAW_COLUMNS), "invoice_date").write.mode("overwrite").partitionBy(
         MONTH_PARTITION
     ).parquet(staged_path)
-    staged = _landed_months(spark, staged_path)
+    staged = landed_months(spark, staged_path)
     present = {r[0] for r in staged.select(MONTH_PARTITION).distinct().collect()}
-    write_by_month(staged.drop(MONTH_PARTITION), path, "invoice_date", _raw_cluster(), only_present_months=True)
+    write_by_month(staged.drop(MONTH_PARTITION), path, "invoice_date", RAW_CLUSTER, only_present_months=True)
     for month in months:
         if month not in present:
             clear_month(spark, path, month, RAW_SCHEMA)
@@ -132,7 +131,7 @@ def reload_day(
     d = _day(day)
     month = d.year * 100 + d.month
     create_raw_table_if_missing(spark, raw_path)
-    landed = _landed_months(spark, raw_path).where(F.col(MONTH_PARTITION) == F.lit(month))
+    landed = landed_months(spark, raw_path).where(F.col(MONTH_PARTITION) == F.lit(month))
     keep = landed.drop(MONTH_PARTITION).where(F.to_date("invoice_date") != F.lit(d))
     fresh = stamp(conform_rows(workbook_rows).where(F.to_date("invoice_date") == F.lit(d)), stamp_at)
     replace_months(spark, raw_path, keep.select(*RAW_COLUMNS).unionByName(fresh), [month], staging_root)
@@ -148,7 +147,7 @@ def delete_where(
     rows; the condition must only match rows of the named months.
     """
     months = sorted(set(months))
-    landed = _landed_months(spark, raw_path).where(F.col(MONTH_PARTITION).isin(*months))
+    landed = landed_months(spark, raw_path).where(F.col(MONTH_PARTITION).isin(*months))
     keep = landed.drop(MONTH_PARTITION).where(~F.coalesce(condition, F.lit(False)))
     replace_months(spark, raw_path, keep.select(*RAW_COLUMNS), months, staging_root)
     return read_landed(spark, raw_path)
@@ -229,7 +228,9 @@ def run_load_requests(
         quarantined_rows(workbook_rows).write.mode("overwrite").parquet(quarantine_path)
         base = stamp(conformed, last_backfill["requested_at"])
     else:
-        base = read_landed(spark, raw_path)
+        # Only the months of reloaded days change, so only those are read.
+        months = {d.year * 100 + d.month for d in day_stamp}
+        base = in_months(landed_months(spark, raw_path), months)
     if day_stamp:
         # One row per reloaded day: bounded by the number of loader runs.
         days = F.broadcast(
@@ -249,9 +250,7 @@ def run_load_requests(
         final.write.mode("overwrite").parquet(staged_path)
         land(spark.read.schema(RAW_SCHEMA).parquet(staged_path), raw_path)
     elif day_stamp:
-        months = {d.year * 100 + d.month for d in day_stamp}
-        touched = final.where((F.year("invoice_date") * 100 + F.month("invoice_date")).isin(*months))
-        replace_months(spark, raw_path, touched, months, staging_root)
+        replace_months(spark, raw_path, final, months, staging_root)
     return read_landed(spark, raw_path), rejected_requests(requests)
 
 

@@ -8,7 +8,7 @@ reads prune whole months and skip row groups.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +134,12 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path).drop(MONTH_PARTITION)
 
 
+def in_months(lines: DataFrame, months: Iterable[int]) -> DataFrame:
+    """Landed or conformed lines of the given event months; a month-partitioned table opens only those."""
+    key = F.col(MONTH_PARTITION) if MONTH_PARTITION in lines.columns else yyyymm(F.to_date("invoice_date"))
+    return lines.where(key.isin(*months))
+
+
 def month_keys_between(lo: dt.date, hi: dt.date) -> Column:
     """Predicate on the month partition column covering the dates ``lo`` to ``hi``."""
     return F.col(MONTH_PARTITION).between(lo.year * 100 + lo.month, hi.year * 100 + hi.month)

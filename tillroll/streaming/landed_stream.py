@@ -77,14 +77,14 @@ class LandedBatches:
         ).parquet(folder)
 
     def read(self, keys: list[int] | None = None) -> DataFrame:
-        """Lines landed so far, only from partitions ``keys`` when given."""
+        """Lines landed so far with their partition key, only from partitions ``keys`` when given."""
         try:
             stored = self.spark.read.schema(self._stored).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            stored = self.spark.createDataFrame([], self._stored)
         if keys is not None:
             stored = stored.where(F.col(self.key).isin(*keys))
-        return stored.select(*self.schema.names)
+        return stored.drop("batch_id")
 
 
 def _keys(df: DataFrame, key: str) -> list[int]:
@@ -122,15 +122,9 @@ def stream_fact(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: s
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = landed.write(batch, batch_id)
         table.resume()
-        # A touched invoice's earlier lines are in the months the fact holds it in.
-        touched = rows.select("invoice_id").distinct()
-        held = table.months_frame().join(touched, "invoice_id", "left_semi")
-        months = sorted(set(_keys(rows, MONTH_PARTITION)) | set(_keys(held, MONTH_PARTITION)))
         newest = rows.agg(F.max("_loaded_at").alias("m")).first()["m"]
         stamps = [m for m in (table.mark(), newest) if m is not None]
-        staged = table.stage_touched(
-            landed.read(months), lookup, rows.drop(MONTH_PARTITION), max(stamps) if stamps else None
-        )
+        staged = table.stage_touched(landed.read(), lookup, rows, max(stamps) if stamps else None)
         table.apply(staged)
         table.commit(staged)
 
