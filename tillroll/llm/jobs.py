@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    lexical_search,
     mixing,
     near_dedup,
     packing,
@@ -15,6 +16,7 @@ from tillroll.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    secrets,
     sharding,
     vector_dedup,
     wordpieces,
@@ -99,16 +101,32 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = pii.scan_documents(read_table(spark, tables_dir, "documents"))
+    always = F.filter("spans", lambda s: s["kind"].isin(*pii.ALWAYS))
+    return found.select(
+        "doc_id", *[_counted("spans", kind) for kind in pii.ALWAYS], F.sha2(_listed(always), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
 
-    def counted(kind: str):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    def listed(spans):
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.concat_ws(",", parts)
 
-    always = F.filter("spans", lambda s: s["kind"].isin(*pii.ALWAYS))
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of secrets in every document."""
+    found = secrets.scan_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    always = F.filter("finds", lambda f: f["kind"].isin(*secrets.ALWAYS))
     return found.select(
-        "doc_id", *map(counted, pii.ALWAYS), F.sha2(listed(always), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        "doc_id", *[_counted("finds", kind) for kind in secrets.ALWAYS], F.sha2(_listed(always), 256).alias("base_sha256"),
+        _listed(F.col("finds")).alias("spans"),
     )
+
+
+def _counted(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to find text leaked from it."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 50)
