@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import audit
 from tillroll.schemas import LOOKUP_SCHEMA, RAW_COLUMNS, WORKBOOK_SCHEMA
-from tillroll.session import new_workspace
-from tillroll.sources import landing, workbook
+from tillroll.session import materialize, new_workspace
+from tillroll.sources import landing, workbook, xlsx
 from tillroll.sources.tables import InvalidLookup, read_raw, read_table, read_date_range, validated_lookup
 
 BACKFILL_STAMP = "2011-12-10 06:00:00"
@@ -71,6 +71,19 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_workbooks(spark: SparkSession, workbooks: str, stamp_at: str = BACKFILL_STAMP) -> DataFrame:
+    """Replace the landed table with the lines of every sheet in a folder of workbooks.
+
+    Files and sheets may have any name.  Sheets that cannot be loaded are listed with the
+    reason in the table ``rejected_sheets`` beside the landed one, malformed rows in ``quarantine``.
+    """
+    folder = new_workspace(spark, "load_workbooks")
+    sheets = xlsx.find_sheets(spark, workbooks)
+    sheets.where("problem is not null").write.parquet(f"{folder}/rejected_sheets")
+    rows = materialize(xlsx.read_sheets(spark, workbooks, sheets), "sheet-rows")
+    return landing.backfill(rows, f"{folder}/raw_invoice", f"{folder}/quarantine", stamp_at)
+
+
 def merge_overlapping_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the landed table with the sheets' lines, counting those in both sheets once."""
     folder = new_workspace(spark, "merged_sheets")

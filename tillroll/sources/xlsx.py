@@ -2,10 +2,11 @@
 
 Spark has no spreadsheet source, so workbooks are read with the ``binaryFile``
 source and decoded with the standard library (``zipfile`` and ``xml.etree``)
-inside ``mapInPandas``.  Each (file, sheet) pair is its own task: a sheet is
-one XML part of one file and cannot be split, but many workbooks and sheets
-decode in parallel.  Rows leave a task in chunks, so it holds the packed file and
-the texts its cells share, but never a whole decoded sheet.
+inside ``mapInPandas``.  A first pass lists the sheets of every workbook with their headers,
+so files and sheets may have any name and columns any order.  Then each (file, sheet) pair is
+its own task: a sheet is one XML part of one file and cannot be split, but many workbooks and
+sheets decode in parallel.  Rows leave a task in chunks, so it holds the packed file and the
+texts its cells share, but never a whole decoded sheet.
 """
 
 from __future__ import annotations
@@ -22,10 +23,9 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.schemas import SHEET_NAMES, WORKBOOK_SCHEMA
-from tillroll.sources.workbook import stack_sheets
+from tillroll.schemas import WORKBOOK_SCHEMA
+from tillroll.session import materialize
 
 # The decoder runs on Python workers; ship it by value so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,15 +64,13 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
-def _sheet_part(book: zipfile.ZipFile, sheet: str) -> str | None:
+def _sheet_parts(book: zipfile.ZipFile) -> dict[str, str]:
+    """The worksheets of a workbook: their names, and where each one lies in the file."""
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    for s in workbook.iter(f"{{{_NS['m']}}}sheet"):
-        if s.get("name") == sheet:
-            target = targets[s.get(_REL)]
-            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    return None
+    targets = {r.get("Id"): r.get("Target") for r in rels if r.get("Type", "").endswith("/worksheet")}
+    found = {s.get("name"): targets.get(s.get(_REL)) for s in workbook.iter(f"{{{_NS['m']}}}sheet")}
+    return {name: t.lstrip("/") if t.startswith("/") else f"xl/{t}" for name, t in found.items() if t}
 
 
 def _cell_value(cell, strings: list[str]):
@@ -80,12 +78,12 @@ def _cell_value(cell, strings: list[str]):
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
     v = cell.find("m:v", _NS)
-    if v is None or v.text is None:
+    if v is None or (v.text is None and kind != "str"):
         return None
     if kind == "s":
         return strings[int(v.text)]
-    if kind in ("str", "e"):
-        return v.text
+    if kind in ("str", "e", "d"):
+        return v.text or ""
     if kind == "b":
         return v.text == "1"
     return float(v.text)
@@ -109,36 +107,58 @@ def _typed(column: str, value):
     return float(value)
 
 
-def decode_sheet(content: bytes, sheet: str) -> Iterator[dict]:
-    """Rows of one worksheet as dicts keyed by workbook column, row 1 being the headers."""
-    book = zipfile.ZipFile(io.BytesIO(content))
-    part = _sheet_part(book, sheet)
-    if part is None:
-        return
-    strings = _shared_strings(book)
-    columns: dict[int, str] = {}
-    parent = None
+def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
+    """Row numbers and cells by column number.  Both may be left out in the file and then follow on."""
+    parent, number = None, 0
     for event, row in ElementTree.iterparse(book.open(part), ("start", "end")):
         if event == "start" and row.tag == f"{{{_NS['m']}}}sheetData":
             parent = row
         if event == "start" or row.tag != f"{{{_NS['m']}}}row":
             continue
-        number = int(row.get("r"))
-        values = {}
+        number = int(row.get("r") or number + 1)
+        values, column = {}, 0
         for cell in row.findall("m:c", _NS):
-            letters = _CELL_REF.match(cell.get("r")).group(1)
-            values[_column_index(letters)] = _cell_value(cell, strings)
-        if number == 1:
-            columns = {i: SHEET_HEADERS[str(v)] for i, v in values.items() if str(v) in SHEET_HEADERS}
-        else:
-            out = {name: None for name in SHEET_HEADERS.values()}
-            for i, name in columns.items():
-                out[name] = _typed(name, values.get(i))
-            out["sheet"], out["sheet_row"] = sheet, number
-            yield out
+            place = _CELL_REF.match(cell.get("r") or "")
+            column = _column_index(place.group(1)) if place else column + 1
+            values[column] = _cell_value(cell, strings)
+        yield number, values
         parent.clear()
 
 
+def _headers(values: dict) -> dict[int, str]:
+    return {i: SHEET_HEADERS[str(v)] for i, v in values.items() if str(v) in SHEET_HEADERS}
+
+
+def sheet_problems(content: bytes) -> Iterator[tuple[str | None, str | None]]:
+    """Each sheet of a workbook with the reason why it cannot be loaded, None if it can."""
+    try:
+        book = zipfile.ZipFile(io.BytesIO(content))
+        parts, strings = _sheet_parts(book), _shared_strings(book)
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+        yield None, "not a workbook"
+        return
+    for sheet, part in parts.items():
+        number, values = next(_rows(book, part, strings), (1, {}))
+        held = _headers(values).values() if number == 1 else ()
+        missing = [header for header, name in SHEET_HEADERS.items() if name not in held]
+        yield sheet, f"missing headers: {', '.join(missing)}" if missing else None
+
+
+def decode_sheet(content: bytes, sheet: str) -> Iterator[dict]:
+    """Rows of one worksheet as dicts keyed by workbook column, row 1 being the headers."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    columns: dict[int, str] = {}
+    for number, values in _rows(book, _sheet_parts(book)[sheet], _shared_strings(book)):
+        if number == 1:
+            columns = _headers(values)
+            continue
+        out = {name: None for name in SHEET_HEADERS.values()}
+        for i, name in columns.items():
+            out[name] = _typed(name, values.get(i))
+        out["sheet"], out["sheet_row"] = sheet, number
+        yield out
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = WORKBOOK_SCHEMA.names
     for batch in batches:
@@ -148,21 +168,31 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(chunk, columns=names)
 
 
-def read_workbook_files(
-    spark: SparkSession, paths: str | Sequence[str], sheets: Sequence[str] = SHEET_NAMES
-) -> DataFrame:
-    """Decode every named sheet of every workbook under ``paths`` into sheet rows.
-
-    One task per (file, sheet) pair; a sheet missing from a file yields no rows.  The
-    sheets are stacked by column name, in the workbook-row schema.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("content")
-    n_files = files.count()
-    # One file per task: the file listing is small, and each sheet of each file decodes alone.
-    spread = files.repartition(max(n_files, 1))
-    return stack_sheets(
-        [
-            spread.select("content", F.lit(sheet).alias("sheet")).mapInPandas(_decode_batches, WORKBOOK_SCHEMA)
-            for sheet in sheets
-        ]
-    )
+def _workbooks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("path", "content")
+
+
+def find_sheets(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """path, sheet and problem of every sheet of every workbook; problem is null if it can be loaded."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = [(path, *found) for found in sheet_problems(bytes(content))]
+                yield pd.DataFrame(rows, columns=["path", "sheet", "problem"])
+
+    found = _workbooks(spark, paths).mapInPandas(listed, "path string, sheet string, problem string")
+    return materialize(found, "workbook-sheets")
+
+
+def read_sheets(spark: SparkSession, paths: str | Sequence[str], found: DataFrame) -> DataFrame:
+    """Sheet rows of the ``found`` sheets without a problem, one task for each."""
+    good = found.where("problem is null").select("path", "sheet")
+    # Each file goes along with the name of one of its sheets.
+    spread = _workbooks(spark, paths).join(good, "path").select("content", "sheet").repartition(max(good.count(), 1))
+    return spread.mapInPandas(_decode_batches, WORKBOOK_SCHEMA)
+
+
+def read_workbook_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Decode every sheet of every workbook under ``paths`` into sheet rows."""
+    return read_sheets(spark, paths, find_sheets(spark, paths))
