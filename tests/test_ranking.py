@@ -1,48 +1,40 @@
-"""Distributed ranks agree with Spark's single-partition window functions."""
+"""Quantile buckets found by selection agree with Spark's single-partition window function."""
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import exact_ntile, global_rank
+from tillroll.operators import ranking
 
 
-@pytest.mark.parametrize("n", [1, 3, 5, 7, 12, 103])
-def test_exact_ntile_matches_window_ntile(spark, n):
+def _plain(df, value, k=5):
+    return F.ntile(k).over(Window.orderBy(value, "id"))
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 5, 7, 12, 103])
+def test_buckets_match_ntile_with_many_ties(spark, n, monkeypatch):
+    monkeypatch.setattr(ranking, "RANGES", 3)  # several rounds even for few rows
     rng = random.Random(n)
-    rows = [(i, rng.randint(0, 4)) for i in range(n)]  # many ties on the value
-    df = spark.createDataFrame(rows, "id long, v long")
-    order = [F.col("v"), F.col("id")]
-    ours = exact_ntile(df, order, 5, "bucket", num_partitions=4)
-    ref = df.withColumn("bucket", F.ntile(5).over(Window.orderBy(*order)))
-    assert sorted(ours.collect()) == sorted(ref.collect())
-
-
-def test_global_rank_is_a_permutation_in_order(spark):
-    df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("v"))
-    ranked = global_rank(df, [F.col("v")], "r", "n", num_partitions=7).collect()
-    assert sorted(r.r for r in ranked) == list(range(500))
-    assert all(r.r == r.v for r in ranked)
-    assert {r.n for r in ranked} == {500}
-
-
-def test_rank_holds_when_range_boundaries_are_badly_sampled(spark):
-    sampled = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
-    spark.conf.set(sampled, "1")
-    try:
-        df = spark.range(3000).select("id", (F.col("id") * 7919 % 501).alias("v"), F.lit("other").alias("extra"))
-        order = [F.col("v"), F.col("id")]
-        ours = exact_ntile(df, order, 5, "bucket", num_partitions=16)
-        plain = df.withColumn("bucket", F.ntile(5).over(Window.orderBy(*order)))
-        assert sorted(ours.collect()) == sorted(plain.collect())
-    finally:
-        spark.conf.unset(sampled)
-
-
-def test_rank_ignores_input_partitioning(spark):
-    df = spark.range(0, 200).select((F.col("id") % 13).alias("v"), F.col("id"))
-    a = exact_ntile(df.repartition(1), [F.col("v"), F.col("id")], 5, "b").collect()
-    b = exact_ntile(df.repartition(11), [F.col("v"), F.col("id")], 5, "b").collect()
-    assert sorted(a) == sorted(b)
+    rows = [(rng.randint(-(2**62), 2**62), rng.randint(0, 4), Decimal(rng.randint(-9999, 9999)) / 100) for _ in range(n)]
+    df = spark.createDataFrame(rows, "id long, v long, w decimal(28,2)")
+    ours = ranking.exact_ntiles(df, {"a": -F.col("v"), "b": F.col("w")}, "id", 5)
+    plain = df.withColumns({"a": _plain(df, -F.col("v")), "b": _plain(df, "w")})
+    assert sorted(ours.collect()) == sorted(plain.collect())
+
+
+def test_buckets_hold_under_skew_and_any_partitioning(spark):
+    """A third of the rows share one value, and one value lies far from all others."""
+    value = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") == 1, 10**15).otherwise(F.col("id") * 7919 % 501)
+    df = spark.range(3000).select("id", value.alias("v"))
+    plain = sorted(df.withColumn("b", _plain(df, "v")).collect())
+    for parts in (1, 11):
+        assert sorted(ranking.exact_ntiles(df.repartition(parts), {"b": F.col("v")}, "id", 5).collect()) == plain
+
+
+def test_no_row_is_sorted_or_shuffled_to_place_it(spark):
+    df = spark.range(100).select("id", (F.col("id") % 9).alias("v"))
+    plan = ranking.exact_ntiles(df, {"b": F.col("v")}, "id", 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan

@@ -1,9 +1,8 @@
 """Recency-frequency-monetary scoring of known customers.
 
-Scores are exact quintiles over the whole customer population.  They are
-computed with a distributed global rank (range partitioning plus per-partition
-offsets) instead of an unpartitioned window, which would pull every customer
-into one task.
+Scores are exact quintiles over the whole customer population.  The customers at
+which a new quintile begins are found by counting ranges of the values, so no task
+ever holds or sorts all customers.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero
-from tillroll.operators.ranking import exact_ntile
+from tillroll.operators.ranking import exact_ntiles
 from tillroll.session import materialize
 from tillroll.schemas import RETURN, UNKNOWN_CUSTOMER_ID
 
@@ -69,14 +68,10 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 def score_customers(values: DataFrame, k: int = 5) -> DataFrame:
     """Exact k-quantile scores: recency descending, frequency and monetary ascending, ties by id.
 
-    The one-row-per-customer values are first stored, because range partitioning samples
-    its input before shuffling it and would otherwise aggregate the lines again.
+    The one-row-per-customer values are first stored, because the scores read them a few times.
     """
-    cid = F.col("customer_id")
-    scored = materialize(values, "rfm-values")
-    scored = exact_ntile(scored, [F.col("recency").desc(), cid], k, "r_score")
-    scored = exact_ntile(scored, [F.col("frequency"), cid], k, "f_score")
-    scored = exact_ntile(scored, [F.col("monetary"), cid], k, "m_score")
+    by = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    scored = exact_ntiles(materialize(values, "rfm-values"), by, "customer_id", k)
     return scored.withColumn(
         "rfm_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score"))
     ).select(*RFM_COLUMNS)
@@ -97,7 +92,7 @@ def mart_customer_rfm_as_of(lines: DataFrame, as_of: str | dt.date = "2011-06-30
 def monetary_quintiles(lines: DataFrame, k: int = 5) -> DataFrame:
     """Exact global k-quantile bucket of each known customer's monetary value."""
     values = materialize(customer_values(lines, F.current_date()).select("customer_id", "monetary"), "monetary")
-    return exact_ntile(values, [F.col("monetary"), F.col("customer_id")], k, "bucket")
+    return exact_ntiles(values, {"bucket": F.col("monetary")}, "customer_id", k)
 
 
 def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
