@@ -7,6 +7,9 @@ Equal windows have the same smallest 16-byte hash, their anchor.  Runs of window
 anchor are the unit of work.  Anchors are counted first, and a bit filter of fixed size tells
 every worker which ones may occur again; the few that it lets through in vain do no harm.
 Equal documents and equal runs are merged, and the remaining runs are dealt out by anchor.
+Different runs around a frequent passage share its anchor.  They are cut again where the least
+hash of another function changes, which parts what the texts have in common from what they
+have not; what is common merges, and the rest spreads.
 Each worker joins its runs to one text, builds the Burrows-Wheeler transform and derives the
 common prefixes of neighbouring suffixes by increasing length: a boundary between two
 suffixes leads, one byte further to the left, to the boundaries that are one byte longer.
@@ -35,8 +38,10 @@ ANCHOR_BYTES = 16
 GAP = 0xFF
 #: Bytes that one worker orders at a time.
 BUCKET_BYTES = 1_000_000
-#: An anchor with more different runs than this is dealt out window by window.
+#: Runs of an anchor that has more different ones than this are cut further.
 FREQUENT = 2000
+#: How often runs are cut by another hash, before single windows are left.
+CUTS = 5
 #: Size of the filter of repeated anchors: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
 _BITMAP_BITS = 32_768
@@ -56,14 +61,18 @@ class Runs(NamedTuple):
     times: np.ndarray
 
 
-def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window the least hash in it, with the place of its first use in the low bits."""
+def _least_hashes(data: np.ndarray, length: int, cut: int = 0) -> np.ndarray:
+    """For each window the least hash in it, with the place of its first use in the low bits.
+
+    Each ``cut`` has a hash function of its own.
+    """
     h = data.astype(np.uint64) + np.uint64(1)
     width = 1
     while width < ANCHOR_BYTES:
         left, right = h[:-width], h[width:]
         h = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + (right ^ (right >> np.uint64(29)))
         width *= 2
+    h ^= np.uint64(cut * 0x9E3779B97F4A7C15 % 2**64)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
@@ -75,7 +84,7 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(h[: len(h) - (span - width)], h[span - width :]) if width < span else h
 
 
-def runs(texts: list[bytes], length: int) -> Runs:
+def runs(texts: list[bytes], length: int, cut: int = 0) -> Runs:
     """Runs that together hold every window of every text once.
 
     The texts are joined and read in blocks; windows that reach into the next text are left out.
@@ -85,7 +94,7 @@ def runs(texts: list[bytes], length: int) -> Runs:
     ends = np.cumsum(sizes)
     parts = []
     for at in range(0, len(joined) - length + 1, _BLOCK):
-        least = _least_hashes(joined[at : at + _BLOCK + length - 1], length)
+        least = _least_hashes(joined[at : at + _BLOCK + length - 1], length, cut)
         anchor = least >> _PLACE_BITS
         change = np.zeros(len(least) + 1, np.int64)
         near = ends[np.searchsorted(ends, at) : np.searchsorted(ends, at + len(least) + length)] - at
@@ -267,6 +276,26 @@ def _cut(length: int, shared):
     return cut
 
 
+def _cut_further(length: int, cut: int):
+    """Cuts runs where their windows' least hash changes; equal windows still share an anchor."""
+
+    def further(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pieces = batch["piece"].tolist()
+            found = runs(pieces, length, cut)
+            ends = (found.start + found.count + length - 1).tolist()
+            spans = zip(found.text.tolist(), found.start.tolist(), ends, strict=True)
+            frame = pd.DataFrame({
+                "anchor": found.anchor ^ batch["anchor"].to_numpy()[found.text],
+                "piece": [pieces[t][start:end] for t, start, end in spans],
+                "doc_id": batch["doc_id"].to_numpy()[found.text],
+                "start": batch["start"].to_numpy()[found.text] + found.start,
+            })
+            yield frame.sort_values(["doc_id", "start"]).drop_duplicates(["anchor", "piece"])
+
+    return further
+
+
 def _expanded(length: int):
     """Finds the first windows among the runs of one bucket."""
 
@@ -322,19 +351,26 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     known = texts.where(F.col("doc_id").isNotNull())
     copies = _later_copies(known, length)
-    distinct = known.join(copies, "doc_id", "left_anti")
+    # Stored, as it is read twice and the join may have to shuffle the texts.
+    distinct = materialize(known.join(copies, "doc_id", "left_anti"), "distinct-texts")
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(distinct, length))
-    pieces = distinct.mapInPandas(_cut(length, shared), "anchor long, piece binary, doc_id long, start long")
+    runs_of = "anchor long, piece binary, doc_id long, start long"
     first = F.min(F.struct("doc_id", "start")).alias("at")
-    merged = materialize(pieces.groupBy("anchor", "piece").agg(first), "pieces")
-
-    # Different runs around a frequent passage share its anchor; single windows spread evenly.
-    frequent = merged.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FREQUENT)
-    marked = merged.join(materialize(frequent, "frequent"), "anchor", "left")
+    merged = materialize(distinct.mapInPandas(_cut(length, shared), runs_of).groupBy("anchor", "piece").agg(first), "pieces")
+
+    dealt, open_runs = None, merged
+    for cut in range(1, CUTS + 1):
+        frequent = open_runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FREQUENT)
+        marked = open_runs.join(materialize(frequent, "frequent"), "anchor", "left")
+        settled = marked.where("n is null").select("anchor", "piece", "at")
+        dealt = settled if dealt is None else dealt.union(settled)
+        further = marked.where("n is not null").select("anchor", "piece", "at.*").mapInPandas(_cut_further(length, cut), runs_of)
+        open_runs = materialize(further.groupBy("anchor", "piece").agg(first), "pieces")
+        if open_runs.isEmpty():
+            break
     offsets = F.sequence(F.lit(0), F.length("piece") - length)
     windows = (
-        marked.where("n is not null")
-        .select("piece", "at", F.explode(offsets).alias("offset"))
+        open_runs.select("piece", "at", F.explode(offsets).alias("offset"))
         .select(
             F.expr(f"substring(piece, offset + 1, {length})").alias("piece"),
             F.struct(F.col("at.doc_id").alias("doc_id"), (F.col("at.start") + F.col("offset")).alias("start")).alias("at"),
@@ -343,7 +379,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .agg(F.min("at").alias("at"))
         .select(F.xxhash64("piece").alias("anchor"), "piece", "at")
     )
-    dealt = marked.where("n is null").select("anchor", "piece", "at").union(windows)
+    dealt = dealt.union(windows)
     total = merged.agg(F.sum(F.length("piece") + 1)).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(total // BUCKET_BYTES + 1))
     firsts = (
