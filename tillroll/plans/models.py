@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import marts, purchases, rfm, star
+from tillroll.operators import demand, marts, purchases, rfm, star
 
 from tillroll.session import new_workspace
 from tillroll.sources.tables import read_by_month, read_lookup, read_raw, write_by_month
@@ -212,3 +212,8 @@ def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five products most often bought with each product."""
     return purchases.bought_together(classified(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quantity each product is expected to sell in each of the next four weeks."""
+    return demand.demand_forecast(classified(spark, tables_dir))
