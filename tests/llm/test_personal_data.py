@@ -6,6 +6,7 @@ import numpy as np
 
 from tillroll.llm import jobs, pii
 
+BIG_ID = 9007199254740993
 LONG_ADDRESS = "1.2.3." + "0" * 5000 + "1"
 
 
@@ -48,12 +49,13 @@ def test_certain_kinds_equal_plain_patterns_on_random_text():
 
 
 def test_numbers_of_thousands_of_digits_are_read_and_hidden(spark, scratch):
-    docs = spark.createDataFrame([(1, f"at {LONG_ADDRESS} now"), (2, None), (3, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, f"at {LONG_ADDRESS} now"), (2, None), (3, ""), (None, "a"), (BIG_ID, "b")], "doc_id long, text string")
     docs.write.parquet(f"{scratch}/documents.parquet")
     rows = {r.doc_id: r for r in jobs.personal_data(spark, scratch).collect()}
     assert rows[1].n_ip == 1 and rows[1].spans == f"ip:3:{3 + len(LONG_ADDRESS)}"
+    assert set(rows) == {None, 1, 2, 3, BIG_ID}
     assert rows[2].spans == rows[3].spans == "" and rows[2].base_sha256 == rows[3].base_sha256
-    assert [r.text for r in pii.redact_documents(docs).orderBy("doc_id").collect()] == ["at [IP] now", None, ""]
+    assert [r.text for r in pii.redact_documents(docs).where("doc_id < 9").orderBy("doc_id").collect()] == ["at [IP] now", None, ""]
 
 
 def test_words_nearby_decide_on_accounts_of_unknown_length():

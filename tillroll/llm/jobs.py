@@ -21,6 +21,7 @@ from tillroll.llm import (
     vector_dedup,
     wordpieces,
 )
+from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -54,8 +55,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements, failure bits and the current policy's verdict on every document."""
-    entries = quality_rules.apply_policy(quality_rules.ledger(read_table(spark, tables_dir, "documents")), "v1")
+    """Measurements, failure bits and the current policy's verdict on every document.
+
+    The ledger is stored, so that later policies need no text, and beside it a table of what
+    each rule of the current policy rejects.
+    """
+    stored = materialize(quality_rules.ledger(read_table(spark, tables_dir, "documents")), "quality-ledger")
+    materialize(quality_rules.ablation(stored, "v1"), "rule-ablation")
+    entries = quality_rules.apply_policy(stored, "v1")
     base = F.col("failed").bitwiseAND(F.lit(quality_rules.mask("base"))) != 0
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

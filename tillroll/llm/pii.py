@@ -174,9 +174,11 @@ def scan_documents(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInPandas(
-        scanned, "doc_id long, spans array<struct<kind string, start long, end long, score double>>"
+    # Ids go as text, because pandas would round long ones next to a missing one.
+    found = docs.select(F.col("doc_id").cast("long").cast("string"), text).mapInPandas(
+        scanned, "doc_id string, spans array<struct<kind string, start long, end long, score double>>"
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def redact_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:

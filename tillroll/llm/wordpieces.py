@@ -127,6 +127,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
             )
 
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data")
-    return docs.select(F.col("doc_id").cast("long"), data).mapInPandas(
-        counted, "doc_id long, n_words long, n_tokens long"
+    # Ids go as text, because pandas would round long ones next to a missing one.
+    counts = docs.select(F.col("doc_id").cast("long").cast("string"), data).mapInPandas(
+        counted, "doc_id string, n_words long, n_tokens long"
     )
+    return counts.withColumn("doc_id", F.col("doc_id").cast("long"))
