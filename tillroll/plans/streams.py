@@ -10,9 +10,15 @@ from tillroll.sources.tables import read_lookup, table_path
 from tillroll.streaming import landed_stream, workbook_stream
 
 
+def _pattern(tables_dir: str, name: str) -> str:
+    """A pattern that only this table matches.  Streams take a table kept as one file only by a pattern."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed lines as a stream.  The pattern matches a table kept as one file or as a folder."""
-    return landed_stream.read_stream(spark, table_path(tables_dir, "raw_invoice") + "*", RAW_SCHEMA)
+    """The landed lines as a stream."""
+    return landed_stream.read_stream(spark, _pattern(tables_dir, "raw_invoice"), RAW_SCHEMA)
 
 
 def stream_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,5 +42,5 @@ def stream_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_workspace(spark, "stream_raw_ingest")
-    stream = landed_stream.read_stream(spark, table_path(tables_dir, "workbook_rows") + "*", WORKBOOK_SCHEMA)
+    stream = landed_stream.read_stream(spark, _pattern(tables_dir, "workbook_rows"), WORKBOOK_SCHEMA)
     return workbook_stream.stream_raw_ingest(stream, folder, f"{folder}/_checkpoint")
