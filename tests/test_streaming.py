@@ -58,6 +58,20 @@ def test_stream_daily_mart_and_audit(spark, scratch):
     assert sorted(got.collect()) == sorted(audit.load_audit(raw).select(*got.columns).collect())
 
 
+def test_daily_mart_survives_restarts_and_replays(spark, scratch):
+    lookup = make_lookup(spark)
+    landing_dir, target = f"{scratch}/landing", f"{scratch}/m"
+    _loads(spark, landing_dir, LOADS[:2])
+    landed_stream.stream_revenue_daily(_stream(spark, landing_dir + "/*"), lookup, target, f"{scratch}/cp").collect()
+    spark.createDataFrame(raw_rows(LOADS[2][1], LOADS[2][0]), RAW_SCHEMA).coalesce(1).write.parquet(f"{landing_dir}/load-002")
+    mart = landed_stream.stream_revenue_daily(_stream(spark, landing_dir + "/*"), lookup, target, f"{scratch}/cp")
+    expected = sorted(marts.mart_revenue_daily(star.classify_lines(star.stg_invoices(_all_raw(spark)), lookup)).collect())
+    assert sorted(mart.collect()) == expected
+    # Without its progress the stream processes every batch a second time, under the same numbers.
+    again = landed_stream.stream_revenue_daily(_stream(spark, landing_dir + "/*"), lookup, target, f"{scratch}/cp-new")
+    assert sorted(again.collect()) == expected
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     lookup = make_lookup(spark)
     landing_dir = f"{scratch}/landing"

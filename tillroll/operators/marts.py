@@ -42,17 +42,14 @@ def _returned() -> Column:
     return F.col("transaction_type") == F.lit(RETURN)
 
 
-def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """The eight revenue and invoice measures for each group of ``keys`` that has lines.
+def revenue_by_invoice(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Partial sums of the revenue measures for each group of ``keys`` and invoice.
 
-    gross: amounts of non-return lines; cancelled: minus the amounts of return lines;
-    net: all amounts; merchandise / non-merchandise: amounts split by the flag, returns
-    included; invoice counts are exact distinct counts; adjustment_quantity sums the
-    quantity of lines typed adjustment.  Sums are 0, never null.
+    Partial sums of separate lots of lines can be put together by :func:`merge_by_invoice`.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     amount = F.col("line_amount")
-    per_invoice = lines.groupBy(*key_cols, F.col("invoice_id")).agg(
+    return lines.groupBy(*key_cols, F.col("invoice_id")).agg(
         F.sum(F.when(~_returned(), amount)).alias("_gross"),
         F.sum(F.when(_returned(), amount)).alias("_ret"),
         F.sum(amount).alias("_net"),
@@ -61,6 +58,18 @@ def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
         F.max(_returned()).alias("_has_return"),
         F.sum(F.when(F.col("transaction_type") == F.lit(ADJUSTMENT), F.col("quantity"))).alias("_adj"),
     )
+
+
+def merge_by_invoice(partials: DataFrame) -> DataFrame:
+    """One row per group and invoice from partial sums that may hold it several times."""
+    values = [c for c in partials.columns if c.startswith("_")]
+    return partials.groupBy(*[c for c in partials.columns if c not in values]).agg(
+        *[(F.max if c == "_has_return" else F.sum)(c).alias(c) for c in values]
+    )
+
+
+def revenue_of_invoices(per_invoice: DataFrame) -> DataFrame:
+    """The eight measures per group, from one row of partial sums per group and invoice."""
     names = [c for c in per_invoice.columns if not c.startswith("_") and c != "invoice_id"]
     return per_invoice.groupBy(*names).agg(
         sum_or_zero(F.col("_gross")).alias("gross_revenue"),
@@ -74,6 +83,17 @@ def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
+def revenue_rollup(lines: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """The eight revenue and invoice measures for each group of ``keys`` that has lines.
+
+    gross: amounts of non-return lines; cancelled: minus the amounts of return lines;
+    net: all amounts; merchandise / non-merchandise: amounts split by the flag, returns
+    included; invoice counts are exact distinct counts; adjustment_quantity sums the
+    quantity of lines typed adjustment.  Sums are 0, never null.
+    """
+    return revenue_of_invoices(revenue_by_invoice(lines, keys))
+
+
 def mart_revenue_daily(lines: DataFrame) -> DataFrame:
     """Eight measures per invoice_date with lines."""
     return revenue_rollup(lines, ["invoice_date"]).select("invoice_date", *MEASURES)

@@ -3,14 +3,13 @@
 Each job reads landed lines with ``readStream`` and does its work in
 ``foreachBatch``: exact distinct counts and the invoice line numbering cannot
 run on a streaming DataFrame, but they run on each micro-batch.  Every batch is
-first written to its own folder (``landed/batch_id=N``), partitioned inside by
-event month (or load day for the audit), so the lines landed so far are always
-readable and a replayed batch overwrites its own folder instead of doubling.
+first written to folders of its own, partitioned by event month (or load month
+for the audit), so a replayed batch overwrites them instead of doubling.  The
+fact and the audit store the landed lines; the daily mart stores partial sums.
 The batch then names what it touches (invoices, days or load stamps) and only
-those are recomputed from all lines landed so far, reading only the months or
-load days that can hold them, so an invoice or day spread over several batches
-comes out whole.  Progress is
-kept in the stream checkpoint; a stopped job restarted on the same checkpoint
+those are recomputed from all that was stored so far, reading only the months
+that can hold them, so an invoice or day spread over several batches comes out
+whole.  Progress is kept in the stream checkpoint; a stopped job restarted on the same checkpoint
 resumes where it stopped, and ``trigger(availableNow=True)`` processes all
 available input and then stops.
 """
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.audit import load_audit
-from tillroll.operators.marts import MEASURES, mart_revenue_daily
+from tillroll.operators.marts import MEASURES, merge_by_invoice, revenue_by_invoice, revenue_of_invoices
 from tillroll.operators.star import classify_lines, stg_invoices
 from tillroll.functions.columns import yyyymm
 from tillroll.schemas import MONTH_PARTITION, RAW_SCHEMA
@@ -132,21 +131,56 @@ def stream_fact(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: s
     return table.read()
 
 
+class DailyPartials:
+    """Partial revenue sums per (day, invoice), kept by event month and the batch that added them.
+
+    A batch that is processed again replaces its own sums, so it counts once.  Only the
+    folders of the months asked for are listed and read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, lines: DataFrame, batch_id: int) -> None:
+        """Store the sums of one batch of classified lines."""
+        (
+            revenue_by_invoice(lines, ["invoice_date"])
+            .withColumn(MONTH_PARTITION, F.coalesce(yyyymm("invoice_date"), F.lit(0)))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH_PARTITION, "batch_id")
+            .parquet(self.path)
+        )
+
+    def read(self, months: list[int]) -> DataFrame:
+        """The sums of all batches so far in ``months``."""
+        folders = [f"{self.path}/{MONTH_PARTITION}={m}" for m in months]
+        stored = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return stored.drop(MONTH_PARTITION, "batch_id")
+
+
 def stream_revenue_daily(stream: DataFrame, lookup: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Maintain the daily revenue mart at ``target``; each batch recomputes the days it touches."""
+    """Maintain the daily revenue mart at ``target``; each batch replaces the days it touches.
+
+    A batch reads its own lines and the partial sums of its days, never the lines landed
+    before.  Lines keep the classification of the lookup they arrived under.
+    """
     spark = stream.sparkSession
-    landed = LandedBatches(spark, f"{target}/landed", _event_month())
+    partials = DailyPartials(spark, f"{target}/partials")
     mart_path = f"{target}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = landed.write(batch, batch_id)
-        days = rows.select(F.to_date("invoice_date").alias("d")).distinct()
-        affected = landed.read(_keys(rows, MONTH_PARTITION)).join(
-            days, F.to_date("invoice_date") == F.col("d"), "left_semi"
-        )
-        mart = mart_revenue_daily(classify_lines(stg_invoices(affected), lookup))
+        if batch.isEmpty():
+            return
+        partials.write(classify_lines(stg_invoices(batch), lookup), batch_id)
+        days = batch.select(F.to_date("invoice_date").alias("day")).distinct()
+        months = _keys(days.select(F.coalesce(yyyymm("day"), F.lit(0)).alias("month")), "month")
+        touched = partials.read(months).join(days, F.col("invoice_date").eqNullSafe(F.col("day")), "left_semi")
         (
-            mart.write.mode("overwrite")
+            revenue_of_invoices(merge_by_invoice(touched))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("invoice_date")
             .parquet(mart_path)
