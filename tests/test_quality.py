@@ -24,6 +24,22 @@ def test_clean_fixture_passes_every_check(spark):
             "reconcile_lines_to_raw", "source_freshness"} <= kinds
 
 
+def test_report_names_every_broken_check(spark):
+    raw = make_raw(spark).withColumn("country", F.when(F.col("invoice_id") != "1006", F.col("country")))
+    m = _models(spark, raw, make_lookup(spark, BASE_LOOKUP + [("ODD", "misc")]))
+    m.mart_revenue_daily = m.mart_revenue_daily.withColumn("net_revenue", F.col("net_revenue") + F.lit(D("0.02")))
+    m.fct_invoices = m.fct_invoices.where("invoice_id <> '1001'")
+    report = quality.quality_report(m, LOADED + dt.timedelta(hours=37)).collect()
+    assert {(r.check_kind, r.table_name, r.column_name, r.failures, r.status) for r in report if r.status != "pass"} == {
+        ("not_null", "raw_invoice", "country", 1, "fail"),
+        ("accepted_values", "stock_code_type", "product_type", 1, "fail"),
+        ("reconcile_daily_split", "mart_revenue_daily", None, m.mart_revenue_daily.count(), "fail"),
+        ("reconcile_invoices_to_lines", "fct_invoices", None, 1, "fail"),
+        ("source_freshness", "raw_invoice", None, 1, "warn"),
+    }
+    assert len(report) == 6 + 9 + 3 + 3 + 2 + 6
+
+
 def test_not_null_counts_a_null_country(spark):
     raw = make_raw(spark).withColumn(
         "country", F.when(F.col("invoice_id") == "1006", F.lit(None)).otherwise(F.col("country"))

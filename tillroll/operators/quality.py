@@ -249,10 +249,13 @@ def reconcile_invoices_to_lines(invoices: DataFrame, lines: DataFrame) -> DataFr
     )
 
 
+def _split_is_off() -> Column:
+    return ~within_penny(F.col("net_revenue"), F.col("merchandise_revenue") + F.col("non_merchandise_revenue"))
+
+
 def split_mismatches(mart: DataFrame, key: str) -> DataFrame:
     """Mart rows whose net revenue differs from merchandise plus non-merchandise by over a penny."""
-    split = F.col("merchandise_revenue") + F.col("non_merchandise_revenue")
-    return mart.where(~within_penny(F.col("net_revenue"), split)).select(
+    return mart.where(_split_is_off()).select(
         key, "net_revenue", "merchandise_revenue", "non_merchandise_revenue"
     )
 
@@ -274,15 +277,22 @@ def check_detail_grain(detail: DataFrame) -> DataFrame:
     )
 
 
+def _age_hours(newest: Column, now: str | dt.datetime) -> Column:
+    return (F.timestamp_diff("MICROSECOND", newest, timestamp(now)) / F.lit(3.6e9)).cast("double")
+
+
+def _is_stale(newest: Column, now: str | dt.datetime, warn_after_hours: float) -> Column:
+    return newest.isNull() | (_age_hours(newest, now) > F.lit(warn_after_hours))
+
+
 def source_freshness(raw: DataFrame, now: str | dt.datetime = "2011-12-02 12:00:00",
                      warn_after_hours: float = FRESHNESS_HOURS) -> DataFrame:
     """One status row: newest load stamp, its age in hours at ``now``, and pass or warn."""
     newest = raw.agg(F.max("_loaded_at").alias("max_loaded_at"))
-    age = (F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), timestamp(now)) / F.lit(3.6e9)).cast("double")
     return newest.select(
         "max_loaded_at",
-        age.alias("age_hours"),
-        F.when(F.col("max_loaded_at").isNull() | (age > F.lit(warn_after_hours)), F.lit("warn"))
+        _age_hours(F.col("max_loaded_at"), now).alias("age_hours"),
+        F.when(_is_stale(F.col("max_loaded_at"), now, warn_after_hours), F.lit("warn"))
         .otherwise(F.lit("pass"))
         .alias("status"),
     )
@@ -440,20 +450,68 @@ def customer_country_changes(stg: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(models: Models, now: str | dt.datetime = "2011-12-02 12:00:00") -> DataFrame:
-    """One pass / warn / fail row per check of the suite."""
-    rows = [
-        check_not_null(models.raw).select(
-            F.lit("not_null").alias("check_kind"),
-            F.lit("raw_invoice").alias("table_name"),
-            "column_name",
-            F.col("null_rows").alias("failures"),
-        ),
+def _findings(table: str, df: DataFrame, counts: Mapping[tuple[str, str | None], Column], total: Column | None = None) -> DataFrame:
+    """One row from one pass over ``df``: the failures of its row-level checks, and its money total.
+
+    ``counts`` maps (check kind, column) to an aggregate that counts failures.
+    """
+    checks = F.array(*[
+        F.struct(
+            F.lit(kind).alias("check_kind"), F.lit(table).alias("table_name"),
+            F.lit(column).cast("string").alias("column_name"), count.cast("long").alias("failures"),
+        )
+        for (kind, column), count in counts.items()
+    ]) if counts else F.lit(None).cast(
+        "array<struct<check_kind:string,table_name:string,column_name:string,failures:bigint>>"
+    )
+    money = F.coalesce(F.sum(total), F.lit(0)) if total is not None else F.lit(0)
+    return df.agg(checks.alias("checks"), money.cast(MONEY_SUM).alias("total")).withColumn("table_name", F.lit(table))
+
+
+def _row_checks(models: Models, now: str | dt.datetime) -> DataFrame:
+    """Every check that needs no grouping by key, reading each table once."""
+    accepted: dict[str, dict] = {t: {} for t, _, _ in ACCEPTED}
+    for table, column, allowed in ACCEPTED:
+        accepted[table]["accepted_values", column] = F.count_if(~F.col(column).isin(*allowed))
+    raw = {("not_null", c): F.count_if(F.col(c).isNull()) for c in RAW_NOT_NULL}
+    raw["source_freshness", None] = _is_stale(F.max("_loaded_at"), now, FRESHNESS_HOURS).cast("long")
+    found = _union([
+        _findings("raw_invoice", models.raw, raw, F.col("unit_price") * F.col("quantity")),
+        _findings("fct_invoice_lines", models.fct_invoice_lines, {}, F.col("line_amount")),
+        _findings("fct_invoices", models.fct_invoices, {}, F.col("net_revenue")),
+        _findings("mart_revenue_daily", models.mart_revenue_daily,
+                  {("reconcile_daily_split", None): F.count_if(_split_is_off())}),
+        _findings("mart_revenue_monthly", models.mart_revenue_monthly,
+                  {("reconcile_monthly_split", None): F.count_if(_split_is_off())}),
+        *[_findings(table, _table(models, table), counts) for table, counts in accepted.items()],
+    ])
+    # One row per table goes in here, so the whole list is a handful of entries.
+    rows = found.agg(
+        F.flatten(F.collect_list("checks")).alias("checks"),
+        F.map_from_entries(F.collect_list(F.struct("table_name", "total"))).alias("total"),
+    )
+    against = [
+        ("reconcile_lines_to_raw", "fct_invoice_lines", "raw_invoice"),
+        ("reconcile_invoices_to_lines", "fct_invoices", "fct_invoice_lines"),
+    ]
+    compared = F.array(*[
+        F.struct(
+            F.lit(kind).alias("check_kind"), F.lit(table).alias("table_name"),
+            F.lit(None).cast("string").alias("column_name"),
+            F.when(within_penny(F.col("total")[table], F.col("total")[other]), 0).otherwise(1).cast("long").alias("failures"),
+        )
+        for kind, table, other in against
+    ])
+    return rows.select(F.inline(F.concat("checks", compared)))
+
+
+def _key_checks(models: Models) -> DataFrame:
+    """The checks that count rows per key: unique columns and keys, relationships, the detail grain."""
+    return _union([
         check_unique(models).select(
             F.lit("unique").alias("check_kind"), "table_name", "column_name",
             F.col("repeated_values").alias("failures"),
         ),
-        _accepted_per_column(models),
         check_relationships(models).select(
             F.lit("relationships").alias("check_kind"),
             F.lit("fct_invoice_lines").alias("table_name"),
@@ -465,23 +523,18 @@ def quality_report(models: Models, now: str | dt.datetime = "2011-12-02 12:00:00
             F.col("key_columns").alias("column_name"),
             F.col("repeated_keys").alias("failures"),
         ),
-        _table_check("reconcile_lines_to_raw", "fct_invoice_lines",
-                     reconcile_lines_to_raw(models.raw, models.fct_invoice_lines)
-                     .select(F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("failures"))),
-        _table_check("reconcile_invoices_to_lines", "fct_invoices",
-                     reconcile_invoices_to_lines(models.fct_invoices, models.fct_invoice_lines)
-                     .select(F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("failures"))),
-        _table_check("reconcile_daily_split", "mart_revenue_daily",
-                     reconcile_daily_split(models.mart_revenue_daily).agg(F.count(F.lit(1)).alias("failures"))),
-        _table_check("reconcile_monthly_split", "mart_revenue_monthly",
-                     reconcile_monthly_split(models.mart_revenue_monthly).agg(F.count(F.lit(1)).alias("failures"))),
-        _table_check("check_detail_grain", "mart_daily_transaction_detail",
-                     check_detail_grain(models.mart_daily_transaction_detail).agg(F.count(F.lit(1)).alias("failures"))),
-        _table_check("source_freshness", "raw_invoice",
-                     source_freshness(models.raw, now)
-                     .select(F.when(F.col("status") == "warn", 1).otherwise(0).cast("long").alias("failures"))),
-    ]
-    report = _union(rows)
+        check_detail_grain(models.mart_daily_transaction_detail).agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit("check_detail_grain").alias("check_kind"),
+            F.lit("mart_daily_transaction_detail").alias("table_name"),
+            F.lit(None).cast("string").alias("column_name"),
+            "failures",
+        ),
+    ])
+
+
+def quality_report(models: Models, now: str | dt.datetime = "2011-12-02 12:00:00") -> DataFrame:
+    """One pass / warn / fail row per check of the suite."""
+    report = _row_checks(models, now).unionByName(_key_checks(models))
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
         .when(F.col("check_kind") == "source_freshness", F.lit("warn"))
@@ -490,30 +543,5 @@ def quality_report(models: Models, now: str | dt.datetime = "2011-12-02 12:00:00
     return report.withColumn("status", status)
 
 
-def _table_check(kind: str, table: str, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(kind).alias("check_kind"),
-        F.lit(table).alias("table_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
-
-
-def _accepted_per_column(models: Models) -> DataFrame:
-    """Accepted-values failures summed per tested column, 0 for clean columns."""
-    parts = [
-        accepted_values(_table(models, t), c, allowed).agg(
-            F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("failures")
-        ).select(
-            F.lit("accepted_values").alias("check_kind"),
-            F.lit(t).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            "failures",
-        )
-        for t, c, allowed in ACCEPTED
-    ]
-    return _union(parts)
-
-
 def failed_checks(report_rows: Sequence[Mapping]) -> list[str]:
     return [f"{r['check_kind']}:{r['table_name']}:{r['column_name']}" for r in report_rows if r["status"] == "fail"]
