@@ -101,14 +101,25 @@ def _vectors():
     for centre in range(12):
         middle = draw.standard_normal(20)
         rows += [((middle + 0.12 * draw.standard_normal(20)).astype(np.float32).tolist(), centre % 2) for _ in range(9)]
+    # The first two of these are whole numbers whose cosine is 0.93 exactly.
+    rows += [([100.0] + [0.0] * 19, 1), ([93.0, 36.0, 7.0, 2.0, 1.0, 1.0] + [0.0] * 14, 1)]
     return rows + [rows[0], rows[0], (rows[1][0], None), (None, 1), ([0.0] * 20, 1), ([float("nan")] * 20, 1), ([None] * 20, 1), ([1.0, 2.0], 1)]
 
 
+def test_close_pairs_of_a_crowded_strip_are_all_found():
+    draw = np.random.default_rng(2)
+    left, right = draw.standard_normal((900, 8)) / 8, draw.standard_normal((700, 8)) / 8
+    near = ((left[:, None] - right[None]) ** 2).sum(2) <= 0.02
+    found = [pair for i, j in vector_dedup._pairs(left, right, slice(0, 8), 0.02) for pair in zip(i, j, strict=True)]
+    assert len(found) == len(set(found))
+    assert {pair for pair in found if near[pair]} == set(zip(*np.nonzero(near), strict=True))
+
+
 @pytest.mark.parametrize("part_rows", [16_384, 7])
 def test_near_vectors_match_brute_force(spark, monkeypatch, part_rows):
     monkeypatch.setattr(vector_dedup, "PART_ROWS", part_rows)
     rows = _vectors()
-    units = {i: np.array(v, float) / np.linalg.norm(v) for i, (v, label) in enumerate(rows[:110]) if label is not None}
+    units = {i: np.array(v, float) / np.linalg.norm(v) for i, (v, label) in enumerate(rows[:112]) if label is not None}
     links = [(a, b) for a in units for b in units if a != b and rows[a][1] == rows[b][1] and units[a] @ units[b] >= 0.93]
     expected = _groups(range(len(rows)), links)
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "vec_id long, embedding array<float>, label int")

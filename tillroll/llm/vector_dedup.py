@@ -4,9 +4,9 @@ Unit vectors with cosine ``c`` are ``2 - 2c`` apart, squared.  After a fixed rot
 coordinates are split into blocks.  If every block of a pair exceeded its proportional
 part of that distance, the pair would exceed the whole; so each close pair is close in at
 least one block.  Each block is range-joined: vectors are cut into strips along the block's
-first coordinate and meet those of their own and the next strip.  Candidates are checked by
-their full cosine, and a pair belongs to the first block in which it is close, so it counts
-once.
+first coordinate and meet those of their own and the next strip, and crowded strips are cut
+further along the other coordinates.  Candidates are checked by the full cosine of the given
+vectors, and a pair belongs to the first block in which it is close, so it counts once.
 
 Only vectors with the same label are compared.  A vector that is null, zero or holds null or
 non-finite components links with nothing, and so does one without a label.  Equal vectors
@@ -30,7 +30,10 @@ BLOCK_WIDTH = 8
 #: Vectors of a label are dealt into parts of about this many, and parts meet pairwise.
 PART_ROWS = 16_384
 _PAIRS_AT_ONCE = 40_000
-_CELLS_AT_ONCE = 4_000_000
+_CELLS_AT_ONCE = 1_000_000
+#: A crowded part is cut into this many slabs along each further coordinate, down to about this many rows.
+_SLABS = 6
+_LEAF_ROWS = 64
 
 
 @lru_cache(maxsize=8)
@@ -44,7 +47,8 @@ def budgets(width: int, threshold: float) -> tuple[list[slice], np.ndarray]:
     """The blocks, and the squared distance that each may take."""
     blocks = [slice(i, min(i + BLOCK_WIDTH, width)) for i in range(0, width, BLOCK_WIDTH)]
     shares = np.array([b.stop - b.start for b in blocks]) / width
-    return blocks, (2 - 2 * threshold) * shares * (1 + 1e-9) + 1e-12
+    # Turned coordinates are kept in single precision; the added part covers their rounding.
+    return blocks, (2 - 2 * threshold) * shares + 1e-6
 
 
 def comparable(vector: Column) -> Column:
@@ -54,37 +58,68 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(wide, lambda x: x != 0), F.lit(False))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Rows in double precision, brought near 1 by a power of two, so that no digit changes."""
+    wide = np.asarray(vectors, np.float64)
+    return np.ldexp(wide, -np.frexp(np.abs(wide).max(-1, keepdims=True))[1])
+
+
 def _strips(threshold: float):
-    """Rotates unit vectors and names the strip of each in every block."""
+    """Adds the rotated unit vector, and its strip in every block."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             turned, strips = [], []
             for vector in batch["vector"]:
-                plain = np.asarray(vector, np.float64)
-                plain = plain / np.abs(plain).max()
-                unit = (plain / np.linalg.norm(plain)) @ rotation(len(plain))
+                plain = _scaled(vector)
+                unit = ((plain / np.linalg.norm(plain)) @ rotation(len(plain))).astype(np.float32)
                 blocks, limits = budgets(len(plain), threshold)
                 turned.append(unit)
                 strips.append([int(unit[b.start] // (np.sqrt(m) * (1 + 1e-6))) for b, m in zip(blocks, limits, strict=True)])
-            yield batch[["node", "copies", "label"]].assign(
+            yield batch[["node", "copies", "label", "vector"]].assign(
                 width=[len(u) for u in turned], unit=turned, strips=strips
             )
 
     return cut
 
 
+def _crossed(left: np.ndarray, right: np.ndarray, limit: float, axis: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index sets of ``left`` and ``right`` that hold all pairs within ``limit`` of each other.
+
+    Both sides are cut along one coordinate after another.  Each slab of ``left`` meets what
+    is near enough on that coordinate, until few pairs are left or no coordinate is.
+    """
+
+    def cut(i: np.ndarray, j: np.ndarray, axis: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if axis == left.shape[1] or len(i) < _SLABS * _LEAF_ROWS or len(j) < _LEAF_ROWS:
+            rows = max(1, _CELLS_AT_ONCE // max(1, len(j)))
+            yield from ((i[at : at + rows], j) for at in range(0, len(i), rows))
+            return
+        i, j = i[np.argsort(left[i, axis])], j[np.argsort(right[j, axis])]
+        reach, places = np.sqrt(limit) * (1 + 1e-6) + 1e-9, right[j, axis]
+        for slab in np.array_split(i, _SLABS):
+            low, high = left[slab[0], axis] - reach, left[slab[-1], axis] + reach
+            near = j[np.searchsorted(places, low) : np.searchsorted(places, high, "right")]
+            if len(near):
+                yield from cut(slab, near, axis + 1)
+
+    if len(left) and len(right):
+        yield from cut(np.arange(len(left)), np.arange(len(right)), axis)
+
+
 def _pairs(left: np.ndarray, right: np.ndarray, block: slice, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of ``left`` and ``right`` that are close in a block, a bounded number at a time."""
+    """Index pairs of ``left`` and ``right`` that are close in a block, a bounded number at a time.
+
+    Squared distances come from one product in single precision, with room for its rounding.
+    """
     a, b = left[:, block], right[:, block]
-    squares = (b**2).sum(1)
-    rows = max(1, _CELLS_AT_ONCE // max(1, len(b)))
-    for start in range(0, len(a), rows):
-        part = a[start : start + rows]
-        near = (part**2).sum(1)[:, None] + squares - 2 * part @ b.T <= limit + 1e-9
-        i, j = np.nonzero(near)
+    ones = np.ones((max(len(a), len(b)), 1))
+    wide_a = np.hstack([-2 * a, (a**2).sum(1)[:, None], ones[: len(a)]]).astype(np.float32)
+    wide_b = np.hstack([b, ones[: len(b)], (b**2).sum(1)[:, None]]).astype(np.float32)
+    for some, others in _crossed(a, b, limit):
+        i, j = np.nonzero(wide_a[some] @ wide_b[others].T <= limit + 1e-5)
         for at in range(0, len(i), _PAIRS_AT_ONCE):
-            yield i[at : at + _PAIRS_AT_ONCE] + start, j[at : at + _PAIRS_AT_ONCE]
+            yield some[i[at : at + _PAIRS_AT_ONCE]], others[j[at : at + _PAIRS_AT_ONCE]]
 
 
 def _united(head: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -106,7 +141,9 @@ def _joined(threshold: float):
     def join(group: pd.DataFrame) -> pd.DataFrame:
         number, width = int(group["block"].iloc[0]), int(group["width"].iloc[0])
         blocks, limits = budgets(width, threshold)
-        units = np.stack(group["unit"].to_numpy())
+        units = np.stack(group["unit"].to_numpy()).astype(np.float64)
+        given = _scaled(np.stack(group["vector"].to_numpy()))
+        norms = np.sqrt(np.einsum("ij,ij->i", given, given))
         nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
         lefts, rights = (np.flatnonzero(group[side].to_numpy()) for side in ("is_left", "is_right"))
         home = group["is_home"].to_numpy()
@@ -118,7 +155,8 @@ def _joined(threshold: float):
             parts = np.add.reduceat((a - b) ** 2, [s.start for s in blocks], axis=1)
             close = parts <= limits
             real = close[:, number] & (close.argmax(1) == number) & (nodes[i] != nodes[j])
-            real &= np.einsum("ij,ij->i", a, b) >= threshold
+            i, j = i[real], j[real]
+            real = np.einsum("ij,ij->i", given[i], given[j]) / (norms[i] * norms[j]) >= threshold
             i, j = i[real], j[real]
             np.add.at(links, i, copies[j])
             away = ~home[j]  # two rows of the same strip meet twice, once from each side
@@ -159,10 +197,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         ),
         "vectors",
     )
-    kind = unique.schema["label"].dataType.simpleString()
+    kind, given = (unique.schema[c].dataType.simpleString() for c in ("label", "vector"))
     strips = unique.mapInPandas(
         _strips(threshold),
-        f"node long, copies long, label {kind}, width int, unit array<double>, strips array<int>",
+        f"node long, copies long, label {kind}, vector {given}, width int, unit array<float>, strips array<int>",
     )
     parts = unique.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -171,7 +209,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
     meeting = homes.withColumn("at", F.explode(_meetings())).select(
         "label", "width", "block", (F.col("strip") - F.col("at.away")).alias("strip"), "at.l", "at.r",
-        "at.is_left", "at.is_right", (F.col("at.away") == 0).alias("is_home"), "node", "copies", "unit",
+        "at.is_left", "at.is_right", (F.col("at.away") == 0).alias("is_home"), "node", "copies", "vector", "unit",
     )
     found = materialize(
         meeting.groupBy("label", "width", "block", "strip", "l", "r").applyInPandas(
