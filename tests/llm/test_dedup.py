@@ -1,9 +1,11 @@
 """Deduplication operators agree with brute force on small rows, odd ones included."""
 
+import os
+
 import numpy as np
 import pytest
 
-from tillroll.llm import near_dedup, repeated_passages, vector_dedup
+from tillroll.llm import near_dedup, packing, repeated_passages, vector_dedup
 from tillroll.llm.components import connected_components
 
 DOCS = "doc_id long, text string, kept string, anchor string, size int"
@@ -133,6 +135,18 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.component for r in found} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_long_ids_stay_beside_missing_ones(spark):
+    ids = [9007199254740993, None]
+    docs = spark.createDataFrame([(i, "a few plain words") for i in ids], "doc_id long, text string").coalesce(1)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for found in (
+        near_dedup.near_duplicates(docs),
+        repeated_passages.remove_repeats(docs),
+        packing.cut_documents(docs, tokenizer),
+    ):
+        assert {r.doc_id for r in found.collect()} == set(ids)
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [])
     assert near_dedup.near_duplicates(none).count() == 0

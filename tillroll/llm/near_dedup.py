@@ -241,8 +241,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
     )
+    # Ids pass as text: pandas would round long ones that stand beside a missing one.
+    signatures_of = "doc_id string, n_shingles long, sum_a long, sum_b long, bits_a long, bits_b long, bands array<long>"
     signed = materialize(
-        texts.mapInPandas(_signed, "doc_id long, n_shingles long, sum_a long, sum_b long, bits_a long, bits_b long, bands array<long>"),
+        texts.withColumn("doc_id", F.col("doc_id").cast("string"))
+        .mapInPandas(_signed, signatures_of)
+        .withColumn("doc_id", F.col("doc_id").cast("long")),
         "signatures",
     )
     same = ["n_shingles", "sum_a", "sum_b"]

@@ -141,11 +141,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
                     rows.append((doc_id, start, length, crc, len(ids) // 4, k, worker, seen[k]))
                     seen[k] += 1
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "class", "worker", "nth"]
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, class int, worker int, nth long"
+    # Ids pass as text: pandas would round long ones that stand beside a missing one.
+    schema = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, class int, worker int, nth long"
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data")
-    return docs.select(F.col("doc_id").cast("long"), data).mapInPandas(pieces, schema)
+    found = docs.select(F.col("doc_id").cast("long").cast("string"), data).mapInPandas(pieces, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def first_fit(lengths: list[int], capacity: int = CAPACITY) -> list[int]:

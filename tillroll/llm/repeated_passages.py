@@ -328,7 +328,7 @@ def _left_over(length: int, shared):
                     data = np.frombuffer(data, np.uint8)[stays].tobytes() if removed else data
                 rows.append((doc_id, len(texts[i]), removed, spans, data))
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
     return left_over
 
@@ -392,6 +392,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spans = firsts.withColumn("copy", F.lit(False)).unionByName(
         copies.select("doc_id", F.lit(None).cast("array<long>").alias("firsts"), F.lit(True).alias("copy"))
     )
-    return texts.join(materialize(spans, "spans").hint("shuffle_hash"), "doc_id", "left").mapInPandas(
-        _left_over(length, shared), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    # Ids pass as text: pandas would round long ones that stand beside a missing one.
+    joined = texts.join(materialize(spans, "spans").hint("shuffle_hash"), "doc_id", "left")
+    return joined.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _left_over(length, shared), "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
