@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import BASE_LOOKUP, LOADED, make_lookup, make_raw
 from tillroll.operators import quality
+from tillroll.plans import checks
 from tillroll.plans.build import lazy_models
 from tillroll.schemas import LOOKUP_SCHEMA
 
@@ -24,6 +25,12 @@ def test_clean_fixture_passes_every_check(spark):
             "reconcile_lines_to_raw", "source_freshness"} <= kinds
 
 
+def test_report_over_stored_models(spark, tables_root):
+    report = checks.quality_report(spark, f"{tables_root}/sf0.001").collect()
+    assert len(report) == 29
+    assert not quality.failed_checks(report)
+
+
 def test_report_names_every_broken_check(spark):
     raw = make_raw(spark).withColumn("country", F.when(F.col("invoice_id") != "1006", F.col("country")))
     m = _models(spark, raw, make_lookup(spark, BASE_LOOKUP + [("ODD", "misc")]))

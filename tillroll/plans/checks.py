@@ -79,7 +79,7 @@ def baseline_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every model once, then run the whole suite over the stored tables."""
-    models, _ = store_models(
+    models = store_models(
         read_raw(spark, tables_dir), read_lookup(spark, tables_dir), new_workspace(spark, "quality_report")
     )
     return quality.quality_report(models, FRESHNESS_NOW)
