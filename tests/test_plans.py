@@ -1,7 +1,7 @@
 """The physical plans are the ones the design intends at scale."""
 
 from conftest import make_lookup, make_raw
-from tillroll.operators import marts, star
+from tillroll.operators import incremental, marts, star
 from tillroll.sources.landing import land
 from tillroll.sources.tables import read_date_range
 
@@ -40,3 +40,9 @@ def test_date_range_reads_only_matching_months(spark, scratch):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(invoice_yyyymm" in plan
     assert df.count() == 5
+
+
+def test_consistency_check_shuffles_the_lines_once(spark):
+    fact = star.fct_invoice_lines(star.stg_invoices(make_raw(spark)), make_lookup(spark)).toPandas()
+    stored = spark.createDataFrame(fact)
+    assert _plan(incremental.refresh_consistency_check(stored, stored)).count("Exchange") == 1
