@@ -74,3 +74,10 @@ def test_a_day_that_differs_in_repeats_only_has_changed(spark):
     landed, source = make_raw(spark, BASE_LINES), make_raw(spark, BASE_LINES + BASE_LINES[3:4])
     assert [str(r.event_date) for r in audit.changed_days(landed, source).collect()] == ["2010-01-04"]
     assert audit.changed_days(landed, make_raw(spark, BASE_LINES[::-1])).isEmpty()
+
+
+def test_days_with_equal_hashes_are_compared_line_by_line(spark, monkeypatch):
+    changed = [(*BASE_LINES[3][:3], 99, *BASE_LINES[3][4:])]
+    source = make_raw(spark, [*BASE_LINES[:3], *changed, *BASE_LINES[4:]])
+    monkeypatch.setattr(audit.F, "hash", lambda *columns: audit.F.lit(0))
+    assert [str(r.event_date) for r in audit.changed_days(make_raw(spark, BASE_LINES), source).collect()] == ["2010-01-04"]

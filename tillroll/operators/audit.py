@@ -115,10 +115,17 @@ def reload_diff(landed_day: DataFrame, source_day: DataFrame) -> DataFrame:
 def changed_days(landed: DataFrame, source: DataFrame) -> DataFrame:
     """Event days on which the landed lines and the source's are not the same lines equally often.
 
-    Both sides are counted in one aggregation, so a day with many lines is never in one place.
+    Days whose lines add up to different hashes have changed.  Only the lines of the other days
+    are compared one by one, in one aggregation, so a day with many lines is never in one place.
     """
     sides = landed.select(*SOURCE_COLUMNS, F.lit(1).alias("_n")).unionByName(
         source.select(*SOURCE_COLUMNS, F.lit(-1).alias("_n"))
+    ).withColumn("event_date", F.to_date("invoice_date"))
+    sums = sides.groupBy("event_date").agg(
+        F.sum("_n").alias("_lines"), F.sum(F.col("_n").cast("long") * F.hash(*SOURCE_COLUMNS)).alias("_hashes")
     )
-    uneven = sides.groupBy(*SOURCE_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    return uneven.select(F.to_date("invoice_date").alias("event_date")).distinct()
+    alike = (F.col("_lines") == 0) & (F.col("_hashes") == 0)
+    # One row per day: bounded by the calendar.
+    left = sides.join(F.broadcast(sums.where(alike).select("event_date")), "event_date", "left_semi")
+    uneven = left.groupBy("event_date", *SOURCE_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return sums.where(~alike).select("event_date").unionByName(uneven.select("event_date").distinct())
