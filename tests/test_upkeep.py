@@ -7,7 +7,8 @@ import pytest
 from conftest import BASE_LINES, BASE_LOOKUP, make_lookup, make_raw, raw_rows
 from tillroll.operators import audit, star
 from tillroll.operators.incremental import StaleLoadStamp, differing_rows
-from tillroll.schemas import RAW_SCHEMA
+from tillroll.plans.upkeep import StoredShop
+from tillroll.schemas import RAW_SCHEMA, WORKBOOK_SCHEMA
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.landed_table import LandedTable, Load
 
@@ -81,3 +82,14 @@ def test_days_with_equal_hashes_are_compared_line_by_line(spark, monkeypatch):
     source = make_raw(spark, [*BASE_LINES[:3], *changed, *BASE_LINES[4:]])
     monkeypatch.setattr(audit.F, "hash", lambda *columns: audit.F.lit(0))
     assert [str(r.event_date) for r in audit.changed_days(make_raw(spark, BASE_LINES), source).collect()] == ["2010-01-04"]
+
+
+def test_sheet_lines_are_stored_by_month_only_on_demand(spark, scratch):
+    make_raw(spark).write.parquet(f"{scratch}/raw_invoice.parquet")
+    make_lookup(spark).write.parquet(f"{scratch}/stock_code_type.parquet")
+    row = ("s", 2, "1009", "20", "LAMP", 1, L0, 10.0, None, "France")
+    spark.createDataFrame([row, (*row[:2], None, *row[3:])], WORKBOOK_SCHEMA).write.parquet(f"{scratch}/workbook_rows.parquet")
+    shop = StoredShop(spark, scratch, "sheet_lines")
+    assert all("/workbook_rows.parquet/" in path for path in shop.sheet_lines().inputFiles())
+    by_month = shop.sheet_lines_by_month()
+    assert all("/invoice_yyyymm=201002/" in path for path in by_month.inputFiles()) and by_month.count() == 1
