@@ -46,3 +46,10 @@ def test_consistency_check_shuffles_the_lines_once(spark):
     fact = star.fct_invoice_lines(star.stg_invoices(make_raw(spark)), make_lookup(spark)).toPandas()
     stored = spark.createDataFrame(fact)
     assert _plan(incremental.refresh_consistency_check(stored, stored)).count("Exchange") == 1
+
+
+def test_tasks_that_number_lines_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(star, "LINES_PER_TASK", 1)
+    raw = make_raw(spark)
+    fact = star.fct_invoice_lines(star.stg_invoices(raw), make_lookup(spark))
+    assert fact.rdd.getNumPartitions() == raw.count() + 1
