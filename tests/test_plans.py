@@ -2,6 +2,7 @@
 
 from conftest import make_lookup, make_raw
 from tillroll.operators import incremental, marts, star
+from tillroll.session import materialize
 from tillroll.sources.landing import land
 from tillroll.sources.tables import read_date_range
 
@@ -53,3 +54,11 @@ def test_tasks_that_number_lines_grow_with_the_table(spark, monkeypatch):
     raw = make_raw(spark)
     fact = star.fct_invoice_lines(star.stg_invoices(raw), make_lookup(spark))
     assert fact.rdd.getNumPartitions() == raw.count() + 1
+
+
+def test_a_version_of_the_fact_is_read_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(star, "LINES_PER_TASK", 1)
+    raw = make_raw(spark)
+    versions = incremental.invoice_versions(raw, make_lookup(spark))
+    assert versions.rdd.getNumPartitions() == raw.count() + 1
+    assert "Exchange" not in _plan(incremental.fact_after(materialize(versions, "versions"), "2011-01-01 00:00:00"))
