@@ -62,3 +62,10 @@ def test_a_version_of_the_fact_is_read_without_a_shuffle(spark, monkeypatch):
     versions = incremental.invoice_versions(raw, make_lookup(spark))
     assert versions.rdd.getNumPartitions() == raw.count() + 1
     assert "Exchange" not in _plan(incremental.fact_after(materialize(versions, "versions"), "2011-01-01 00:00:00"))
+
+
+def test_invoice_totals_shuffle_the_stored_lines_once(spark, scratch):
+    star.fct_invoice_lines(star.stg_invoices(make_raw(spark)), make_lookup(spark)).write.parquet(f"{scratch}/fact")
+    lines = spark.read.parquet(f"{scratch}/fact")
+    plan = _plan(star.fct_invoices(star.deal_by_invoice(lines, lines.count())))
+    assert plan.count("Exchange hashpartitioning") == 2  # all lines, and the first line of each invoice
