@@ -3,6 +3,7 @@
 from conftest import make_lookup, make_raw
 from tillroll.operators import incremental, marts, star
 from tillroll.session import materialize
+from tillroll.sources.fact_table import FactTable
 from tillroll.sources.landing import land
 from tillroll.sources.tables import read_date_range
 
@@ -69,3 +70,11 @@ def test_invoice_totals_shuffle_the_stored_lines_once(spark, scratch):
     lines = spark.read.parquet(f"{scratch}/fact")
     plan = _plan(star.fct_invoices(star.deal_by_invoice(lines, lines.count())))
     assert plan.count("Exchange hashpartitioning") == 2  # all lines, and the first line of each invoice
+
+
+def test_a_changed_lookup_leaves_the_lines_where_they_lie(spark, scratch):
+    table = FactTable(spark, f"{scratch}/fact")
+    table.build(make_raw(spark), make_lookup(spark))
+    lines = table._reclassified([201001 * 10_000 + bucket for bucket in range(table.buckets)], make_lookup(spark))
+    plan = _plan(table._clustered(lines, in_place=True))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "REBALANCE" not in plan
