@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import BASE_LINES, BASE_LOOKUP, make_lookup, make_raw, raw_rows
 from tillroll.operators import audit, star
@@ -11,6 +12,7 @@ from tillroll.plans.upkeep import StoredShop
 from tillroll.schemas import RAW_SCHEMA, WORKBOOK_SCHEMA
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.landed_table import LandedTable, Load
+from tillroll.sources.landing import table_exists
 
 L0, L1, L2 = (dt.datetime(2010, 2, day) for day in (4, 5, 6))
 NEW_DAY = [("1009", "20", "LAMP", 1, "2010-02-04 09:00:00", "10.00", 11, "France")] * 2
@@ -93,3 +95,28 @@ def test_sheet_lines_are_stored_by_month_only_on_demand(spark, scratch):
     assert all("/workbook_rows.parquet/" in path for path in shop.sheet_lines().inputFiles())
     by_month = shop.sheet_lines_by_month()
     assert all("/invoice_yyyymm=201002/" in path for path in by_month.inputFiles()) and by_month.count() == 1
+
+
+def test_a_reloaded_day_rewrites_only_the_days_of_its_invoices(spark, scratch):
+    lookup, landed = make_lookup(spark), _landed(spark, scratch)
+    table = FactTable(spark, f"{scratch}/fact", buckets=None)
+    table.build(landed.lines(), lookup)
+    before, (day,) = _files(table.stored()), {dt.date(2010, 1, 4)}
+    sheet = make_raw(spark, [(*row[:3], 99, *row[4:]) for row in BASE_LINES if row[4].startswith(str(day))])
+    for stamp, source in ((L1, sheet), (L2, sheet.limit(0))):  # other lines, then none
+        landed.reload_days(source, [day], stamp)
+        rebuilt = star.fct_invoice_lines(star.stg_invoices(landed.lines()), lookup)
+        assert differing_rows(table.catch_up(landed, lookup), rebuilt).isEmpty()
+    held = table.stored().where("invoice_date <> '2010-01-04'").select("invoice_yyyymm", "invoice_bucket").distinct().count()
+    assert table.stored().where("invoice_date = '2010-01-04'").isEmpty() and held > 1
+    kept = before & _files(table.stored())
+    assert kept and all("=201001/invoice_bucket=4/" not in name for name in kept)
+
+
+def test_a_month_is_replaced_from_its_own_lines_in_one_write(spark, scratch):
+    landed = _landed(spark, scratch)
+    january = [row for row in BASE_LINES if row[4].startswith("2010-01")]
+    landed.replace_column("quantity", F.col("invoice_yyyymm") == 201001, F.col("quantity") + 1)
+    changed = landed.lines().where("invoice_yyyymm = 201001").select("quantity").collect()
+    assert sorted(r[0] for r in changed) == sorted(row[3] + 1 for row in january)
+    assert landed.lines().count() == len(BASE_LINES) and not table_exists(spark, landed.staging)
