@@ -36,8 +36,8 @@ from tillroll.session import materialize
 ANCHOR_BYTES = 16
 #: No UTF-8 text holds this byte, so no window runs over it.
 GAP = 0xFF
-#: Bytes that one worker orders at a time.
-BUCKET_BYTES = 1_000_000
+#: Bytes that one worker orders at a time: few enough that the order stays in the processor's cache.
+BUCKET_BYTES = 1 << 17
 #: Runs of an anchor that has more different ones than this are cut further.
 FREQUENT = 2000
 #: How often runs are cut by another hash, before single windows are left.
